@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptrace.session import checkpoint_root
+
 # Dimension tables (addresses, devices, per-device or per-hour summaries) are
 # broadcast only up to this many rows; beyond it Spark shuffles both sides.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -27,6 +29,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     return F.broadcast(df) if fits_broadcast(df if bound is None else bound, max_rows) else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Used where a result feeds several later steps (for example per-trace
+    rows that are both aggregated per device and joined back): the work
+    before it runs once, and the written copy survives lost executors. The
+    folder is the shared one named by ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small configuration table, refusing one that is not small."""
     rows = df.limit(max_rows + 1).collect()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptrace.operators.common import bounded_broadcast
+from hoptrace.operators.common import bounded_broadcast, materialize
 from hoptrace.operators.topology import Topology
 
 TRACE_KEY = ["flow", "sequence", "trace_start"]
@@ -112,7 +112,9 @@ def segment_columns(topo: Topology) -> list[str]:
 
 def segment_latency(traced: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame) -> DataFrame:
     """Wide segment rows with range-scoped clock offset and adjusted legs."""
-    rows = segment_rows(trace_step_times(traced, topo), topo)
+    # Complete traces feed both the per-device offset ranges and the final
+    # join; write them once (they are far fewer than the sightings).
+    rows = materialize(segment_rows(trace_step_times(traced, topo), topo))
     per_device = range_offsets(rows, devices, offsets)
     return apply_offsets(rows, per_device, ["ue_addr"], topo, bound=devices).select(*segment_columns(topo))
 

@@ -7,16 +7,17 @@ smallest time of the trace and (keys..., trace_start) identifies it.
 
 The computation never puts all sightings of one key into one task: rows are
 partitioned by (key, time bucket), with bucket width at least the gap, so a key
-that recurs all day is spread over many tasks. Only one small summary row per
+that recurs all day is spread over many tasks. Only one summary row per
 (key, bucket) crosses bucket borders:
 
-1. per (key, bucket) the last time, so the first row of a bucket sees its
-   predecessor in the previous bucket;
-2. a row starts a trace when its predecessor is absent or more than the gap
-   earlier; the running latest start inside the bucket gives trace_start;
-3. rows before the first start of their bucket continue a trace begun in an
-   earlier bucket: the latest start of earlier buckets, carried forward over
-   the per-bucket summary.
+1. Inside a bucket (one window pass): a row after the bucket's first row
+   starts a trace when the previous row is more than the gap earlier; the
+   running latest such start gives the trace of every later row.
+2. Per (key, bucket) summary: first and last time and the latest inner start.
+   Over the summary of one key (one row per bucket, ordered), the bucket's
+   first row starts a trace unless the previous bucket is adjacent and ends
+   within the gap; otherwise it continues the latest start of earlier buckets.
+3. Rows before the first inner start of their bucket take that head start.
 
 The result depends only on the times, never on arrival order; equal times
 always share a trace.
@@ -43,34 +44,36 @@ def assign_traces(
     bucket_us: int = BUCKET_US,
     out: str = "trace_start",
 ) -> DataFrame:
-    """Add ``out`` = start time of the gap-separated session holding each row."""
+    """Add ``out`` = start time of the gap-separated session holding each row (rows with NULL time dropped)."""
     if bucket_us < gap_us:
         raise ValueError("bucket_us must be at least gap_us")
     keys = list(keys)
     kb = keys + ["_bucket"]
-    rows = df.where(F.col(t).isNotNull()).withColumn("_bucket", F.floor(F.col(t) / F.lit(bucket_us)).cast("long"))
+    tc = F.col(t)
+    gap = F.lit(gap_us)
 
-    by_key = Window.partitionBy(*keys).orderBy("_bucket")
     by_bucket = Window.partitionBy(*kb).orderBy(t)
+    rows = df.where(tc.isNotNull()).withColumn("_bucket", F.floor(tc / F.lit(bucket_us)).cast("long"))
+    prev = F.lag(t).over(by_bucket)
+    rows = rows.withColumn("_inner_start", F.when(prev.isNotNull() & (tc - prev > gap), tc))
+    rows = rows.withColumn("_local", F.max("_inner_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
 
-    # 1. The previous bucket's last time, when that bucket is the adjacent one.
-    last_t = rows.groupBy(*kb).agg(F.max(t).alias("_last_t"))
-    prev_bucket = last_t.select(
-        *kb,
-        F.when(F.lag("_bucket").over(by_key) == F.col("_bucket") - 1, F.lag("_last_t").over(by_key)).alias("_prev_t"),
+    by_key = Window.partitionBy(*keys).orderBy("_bucket")
+    summary = rows.groupBy(*kb).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.max("_inner_start").alias("_last_inner")
     )
+    continues = (F.lag("_bucket").over(by_key) == F.col("_bucket") - 1) & (
+        F.col("_first") - F.lag("_last").over(by_key) <= gap
+    )
+    summary = summary.withColumn("_head_is_start", ~F.coalesce(continues, F.lit(False)))
+    summary = summary.withColumn(
+        "_bucket_last_start", F.coalesce(F.col("_last_inner"), F.when(F.col("_head_is_start"), F.col("_first")))
+    )
+    carried = F.last("_bucket_last_start", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    heads = summary.select(*kb, F.when(F.col("_head_is_start"), F.col("_first")).otherwise(carried).alias("_head"))
 
-    # 2. Session starts and the latest start so far inside each bucket.
-    rows = rows.join(prev_bucket, kb, "left")
-    prev = F.coalesce(F.lag(t).over(by_bucket), F.col("_prev_t"))
-    rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col(t) - prev > F.lit(gap_us)), F.col(t)))
-    rows = rows.withColumn("_local", F.max("_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-
-    # 3. Traces begun in an earlier bucket.
-    starts = rows.groupBy(*kb).agg(F.max("_start").alias("_last_start"))
-    carried = starts.select(
-        *kb,
-        F.last("_last_start", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    return (
+        rows.join(heads, kb, "left")
+        .withColumn(out, F.coalesce("_local", "_head"))
+        .drop("_bucket", "_inner_start", "_local", "_head")
     )
-    rows = rows.join(carried, kb, "left")
-    return rows.withColumn(out, F.coalesce("_local", "_carry")).drop("_bucket", "_prev_t", "_start", "_local", "_carry")
