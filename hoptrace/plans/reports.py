@@ -131,3 +131,12 @@ def offset_median_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.groupBy("host", bucket.alias("_b")).agg(
         F.median("offset_us").alias("median_offset_us"), F.count(F.lit(1)).alias("samples")
     ).select("host", us_to_ts("_b").alias("bucket_start"), "median_offset_us", "samples")
+
+
+def approx_distinct_traces(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct pings (flow, sequence) captured per UTC day (HyperLogLog, relative error ``rsd``)."""
+    recs = context(spark, data_dir).records
+    day = F.to_date(us_to_ts(F.round(F.col("epoch") * 1_000_000).cast("long")))
+    return recs.groupBy(day.alias("day")).agg(
+        F.approx_count_distinct(F.struct("flow", "sequence"), rsd).cast("double").alias("approx_pings")
+    )
