@@ -8,25 +8,32 @@ from pyspark.sql import functions as F
 from hoptrace.session import checkpoint_root
 
 # Dimension tables (addresses, devices, per-device or per-hour summaries) are
-# broadcast only up to this many rows; beyond it Spark shuffles both sides.
-BROADCAST_MAX_ROWS = 2_000_000
+# broadcast only when the planner's size estimate of the table bounding them
+# is at most this many bytes; beyond it Spark shuffles both sides.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for scans, propagated upward); no job is run."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if its size is proven to be at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the planner's size estimate of ``df`` is at most ``max_bytes``."""
+    return estimated_bytes(df) <= max_bytes
 
-    The proof is a row count of ``bound`` (a stored table with at least as
-    many rows as ``df`` can have, e.g. the device table for a per-device
-    summary) or of ``df`` itself when no bound is given. ``bound`` keeps the
-    check from executing an expensive ``df``. A large side is returned
-    unmarked and joins by shuffle.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, bound: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only if its size is shown to be at most ``max_bytes``.
+
+    The check is the planner's size estimate of ``bound`` (a stored table at
+    least as large as ``df`` can be, e.g. the device table for a per-device
+    summary) or of ``df`` itself. Estimates for scans are file sizes, so the
+    check costs no Spark job and grows with the stored table. A large side is
+    returned unmarked and joins by shuffle.
     """
-    return F.broadcast(df) if fits_broadcast(df if bound is None else bound, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df if bound is None else bound, max_bytes) else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
