@@ -18,18 +18,18 @@ UNKNOWN_LEG = "unknown"
 
 
 def address_roles(endpoints: DataFrame, devices: DataFrame) -> DataFrame:
-    """(addr, role): endpoint roles first, then 'UE' for device addresses not otherwise known."""
-    infra = (
-        endpoints.where(F.col("addr").isNotNull() & F.col("role").isNotNull())
-        .groupBy("addr").agg(F.min("role").alias("role"))
+    """(addr, role): the endpoint role of an address, else 'UE' for a device address.
+
+    One aggregation over both tables: each address keeps its endpoint role if
+    it has one (the smallest, should an address repeat), else 'UE'.
+    """
+    infra = endpoints.where(F.col("addr").isNotNull() & F.col("role").isNotNull()).select(
+        "addr", F.struct(F.lit(0).alias("rank"), F.col("role").alias("role")).alias("_r")
     )
-    ue = (
-        devices.where(F.col("ue_addr").isNotNull())
-        .select(F.col("ue_addr").alias("addr")).distinct()
-        .join(infra, "addr", "left_anti")
-        .withColumn("role", F.lit(UE_ROLE))
+    ue = devices.where(F.col("ue_addr").isNotNull()).select(
+        F.col("ue_addr").alias("addr"), F.struct(F.lit(1).alias("rank"), F.lit(UE_ROLE).alias("role")).alias("_r")
     )
-    return infra.unionByName(ue)
+    return infra.unionByName(ue).groupBy("addr").agg(F.min("_r").alias("_r")).select("addr", "_r.role")
 
 
 def with_roles(records: DataFrame, roles: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from hoptrace.operators.labeling import address_roles, labelled_sightings
 from hoptrace.operators.sessions import assign_traces
 from hoptrace.operators.topology import Topology
 from hoptrace.sources.clocklogs import parse_clock_offsets
-from hoptrace.sources.tables import Tables, open_tables
+from hoptrace.sources.tables import Tables, open_tables, table_path
 
 
 @dataclass
@@ -25,9 +26,9 @@ class Context:
     def tables(self) -> Tables:
         return open_tables(self.spark, self.data_dir)
 
-    @cached_property
+    @property
     def topology(self) -> Topology:
-        return Topology.from_table(self.tables.path_steps)
+        return _topology(self.spark, self.data_dir, _stamp(self.data_dir, "path_steps"))
 
     @property
     def records(self) -> DataFrame:
@@ -56,6 +57,22 @@ class Context:
         return assign_traces(recs.withColumn("t", epoch_to_us("epoch")))
 
 
+def _stamp(data_dir: str, name: str) -> tuple:
+    """Modification time and size of a stored table, so a cached reading notices a rewrite."""
+    path = table_path(data_dir, name)
+    try:
+        files = [os.path.join(r, f) for r, _, fs in os.walk(path) for f in fs] if os.path.isdir(path) else [path]
+        return tuple(sorted((f, os.stat(f).st_mtime_ns, os.stat(f).st_size) for f in files))
+    except OSError:
+        return ()
+
+
+@lru_cache(maxsize=64)
+def _topology(spark: SparkSession, data_dir: str, stamp: tuple) -> Topology:
+    """The path of a data folder, read once per session and table version (it is a small configuration table)."""
+    return Topology.from_table(open_tables(spark, data_dir).path_steps)
+
+
 def context(spark: SparkSession, data_dir: str) -> Context:
     return Context(spark, data_dir)
 

@@ -16,7 +16,8 @@ from hoptrace.operators import segments as seg
 from hoptrace.operators.labeling import label_steps as _label_steps
 from hoptrace.operators.labeling import labelled_sightings
 from hoptrace.operators.sessions import assign_traces
-from hoptrace.plans.context import context, written_before
+from hoptrace.operators.common import materialize
+from hoptrace.plans.context import _stamp, context, written_before
 
 STORED_CUTOFF = "2026-03-09 00:00:00"
 
@@ -35,8 +36,26 @@ def trace_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return context(spark, data_dir).traced_sightings().select("flow", "sequence", "step", "t", "trace_start")
 
 
+SEGMENT_INPUTS = ["probe_records", "path_steps", "endpoints", "devices", "clock_lines"]
+_SEGMENTS: dict[tuple, DataFrame] = {}
+
+
 def segments_of(ctx, records: DataFrame | None = None) -> DataFrame:
-    return seg.segment_latency(ctx.traced_sightings(records), ctx.topology, ctx.tables.devices, ctx.offsets)
+    """Segment rows of ``records`` (default: all stored records).
+
+    For all stored records the result is written once to the checkpoint
+    folder and reused by every report in the session, like a segments table
+    the reports read; it is recomputed when any input table file changes.
+    """
+    if records is not None:
+        return seg.segment_latency(ctx.traced_sightings(records), ctx.topology, ctx.tables.devices, ctx.offsets)
+    key = (ctx.spark.sparkContext.applicationId, ctx.data_dir,
+           tuple(_stamp(ctx.data_dir, name) for name in SEGMENT_INPUTS))
+    if key not in _SEGMENTS:
+        _SEGMENTS.clear()
+        computed = seg.segment_latency(ctx.traced_sightings(), ctx.topology, ctx.tables.devices, ctx.offsets)
+        _SEGMENTS[key] = materialize(computed)
+    return _SEGMENTS[key]
 
 
 def segment_latency(spark: SparkSession, data_dir: str) -> DataFrame:

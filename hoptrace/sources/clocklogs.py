@@ -52,18 +52,21 @@ def _windows(line: Column, log_date: Column, zone: str) -> dict[str, Column]:
 
 
 def parse_clock_lines(lines: DataFrame, windows_zone: str = WINDOWS_ZONE) -> DataFrame:
-    """Every parsable line as a sample (no per-second resolution yet), with received_at and line_no."""
-    line = F.col("line")
-    lin = _linux(line)
-    win = _windows(line, F.col("log_date"), windows_zone)
+    """Every parsable line as a sample (no per-second resolution yet), with received_at and line_no.
+
+    The two dialects are parsed in separate branches of one union, so each
+    line only evaluates its own dialect's expressions.
+    """
+    base = lines.select("host", "ostype", "ntpserver", "received_at", "line_no", "line", "log_date")
     is_win = F.upper(F.col("ostype")) == "WINDOWS"
-    cols = {k: F.when(is_win, win[k]).otherwise(lin[k]) for k in lin}
-    return (
-        lines.select("host", "ostype", "ntpserver", "received_at", "line_no", "line", "log_date")
-        .withColumns(cols)
-        .where(F.col("ts").isNotNull() & F.col("host").isNotNull())
-        .select("host", "ts", "ostype", "ntpserver", "offset_us", "offset2_us", "error_us", "received_at", "line_no")
-    )
+    out_cols = ["host", "ts", "ostype", "ntpserver", "offset_us", "offset2_us", "error_us", "received_at", "line_no"]
+    parts = []
+    for rows, cols in (
+        (base.where(~is_win | F.col("ostype").isNull()), _linux(F.col("line"))),
+        (base.where(is_win), _windows(F.col("line"), F.col("log_date"), windows_zone)),
+    ):
+        parts.append(rows.withColumns(cols).where(F.col("ts").isNotNull() & F.col("host").isNotNull()).select(*out_cols))
+    return parts[0].unionByName(parts[1])
 
 
 def latest_per_second(samples: DataFrame) -> DataFrame:
