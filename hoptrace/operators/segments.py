@@ -73,20 +73,21 @@ def range_offsets(segments: DataFrame, devices: DataFrame, offsets: DataFrame) -
 
     The median is over the host's samples with time inside [earliest, latest]
     start of the device's complete traces. A host without any samples gets 0;
-    a host with samples but none in range gets NULL.
+    a host with samples but none in range gets NULL. One pass over the
+    samples: they meet the (broadcast, per-device) ranges on the host, and one
+    aggregation gives both the in-range median and whether the host has any
+    sample at all.
     """
     ranges = device_offset_ranges(segments, devices)
-    samples = offsets.select("host", F.unix_micros("ts").alias("ts_us"), "offset_us")
     # Device addresses are step-0 sources, so there is at most one range per device.
     r = bounded_broadcast(ranges, bound=devices)
-    in_range = samples.join(
-        r, (samples["host"] == r["host"]) & samples["ts_us"].between(r["lo"], r["hi"]), "inner"
-    ).groupBy("ue_addr").agg(F.median("offset_us").alias("_median"))
-    hosts = samples.select("host").distinct().withColumn("_has_samples", F.lit(True))
-    return (
-        ranges.join(in_range, "ue_addr", "left")
-        .join(hosts, "host", "left")
-        .select("ue_addr", F.when(F.col("_has_samples").isNull(), F.lit(0.0)).otherwise(F.col("_median")).alias("offset"))
+    samples = offsets.select("host", F.unix_micros("ts").alias("ts_us"), "offset_us")
+    in_range = F.col("ts_us").between(F.col("lo"), F.col("hi"))
+    per_device = samples.join(r, "host").groupBy("ue_addr").agg(
+        F.median(F.when(in_range, F.col("offset_us"))).alias("_median"), F.count(F.lit(1)).alias("_samples")
+    )
+    return ranges.join(per_device, "ue_addr", "left").select(
+        "ue_addr", F.when(F.col("_samples").isNull(), F.lit(0.0)).otherwise(F.col("_median")).alias("offset")
     )
 
 
@@ -112,9 +113,14 @@ def segment_columns(topo: Topology) -> list[str]:
 
 def segment_latency(traced: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame) -> DataFrame:
     """Wide segment rows with range-scoped clock offset and adjusted legs."""
+    return segments_from_step_times(trace_step_times(traced, topo), topo, devices, offsets)
+
+
+def segments_from_step_times(step_times: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Complete traces of ``step_times`` with range-scoped clock offset and adjusted legs."""
     # Complete traces feed both the per-device offset ranges and the final
     # join; write them once (they are far fewer than the sightings).
-    rows = materialize(segment_rows(trace_step_times(traced, topo), topo))
+    rows = materialize(segment_rows(step_times, topo))
     per_device = range_offsets(rows, devices, offsets)
     return apply_offsets(rows, per_device, ["ue_addr"], topo, bound=devices).select(*segment_columns(topo))
 

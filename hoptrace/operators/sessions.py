@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptrace.functions.timefns import MICROS_PER_HOUR
+from hoptrace.operators.common import materialize
 
 TRACE_GAP_US = 5_000_000
 BUCKET_US = MICROS_PER_HOUR
@@ -57,6 +58,10 @@ def assign_traces(
     prev = F.lag(t).over(by_bucket)
     rows = rows.withColumn("_inner_start", F.when(prev.isNotNull() & (tc - prev > gap), tc))
     rows = rows.withColumn("_local", F.max("_inner_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    # The windowed rows feed both the per-bucket summary and the final join:
+    # write them once (keeping their (key, bucket) partitioning) instead of
+    # scanning, labelling and shuffling the input twice.
+    rows = materialize(rows)
 
     by_key = Window.partitionBy(*keys).orderBy("_bucket")
     summary = rows.groupBy(*kb).agg(

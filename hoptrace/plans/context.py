@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptrace.functions.timefns import epoch_to_us
+from hoptrace.operators.common import materialize
 from hoptrace.operators.labeling import address_roles, labelled_sightings
 from hoptrace.operators.sessions import assign_traces
 from hoptrace.operators.topology import Topology
@@ -36,7 +37,9 @@ class Context:
 
     @property
     def roles(self) -> DataFrame:
-        return address_roles(self.tables.endpoints, self.tables.devices)
+        """Address roles, written once per session and table version (every labelling job joins them twice)."""
+        stamp = (_stamp(self.data_dir, "endpoints"), _stamp(self.data_dir, "devices"))
+        return _roles(self.spark, self.data_dir, stamp)
 
     @property
     def offsets(self) -> DataFrame:
@@ -73,6 +76,12 @@ def _topology(spark: SparkSession, data_dir: str, stamp: tuple) -> Topology:
     return Topology.from_table(open_tables(spark, data_dir).path_steps)
 
 
+@lru_cache(maxsize=16)
+def _roles(spark: SparkSession, data_dir: str, stamp: tuple) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return materialize(address_roles(t.endpoints, t.devices))
+
+
 def context(spark: SparkSession, data_dir: str) -> Context:
     return Context(spark, data_dir)
 

@@ -37,25 +37,36 @@ def trace_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_INPUTS = ["probe_records", "path_steps", "endpoints", "devices", "clock_lines"]
-_SEGMENTS: dict[tuple, DataFrame] = {}
+_WRITTEN: dict[tuple, DataFrame] = {}
 
 
-def segments_of(ctx, records: DataFrame | None = None) -> DataFrame:
-    """Segment rows of ``records`` (default: all stored records).
+def _once(ctx, what: str, build) -> DataFrame:
+    """``build()`` written once to the checkpoint folder per session, data folder and input version.
 
-    For all stored records the result is written once to the checkpoint
-    folder and reused by every report in the session, like a segments table
-    the reports read; it is recomputed when any input table file changes.
+    Several jobs start from the same per-trace tables; like tables a
+    segmentation job writes for its reports, they are computed once and
+    re-read. Any change to an input file gives a new key and a recomputation.
     """
+    key = (what, ctx.spark.sparkContext.applicationId, ctx.data_dir,
+           tuple(_stamp(ctx.data_dir, name) for name in SEGMENT_INPUTS))
+    if key not in _WRITTEN:
+        for old in [k for k in _WRITTEN if k[0] == what]:
+            del _WRITTEN[old]
+        _WRITTEN[key] = materialize(build())
+    return _WRITTEN[key]
+
+
+def step_times_of(ctx) -> DataFrame:
+    """Per trace of all stored records: earliest time per step, device address, probes seen."""
+    return _once(ctx, "step_times", lambda: seg.trace_step_times(ctx.traced_sightings(), ctx.topology))
+
+
+def segments_of(ctx, records: DataFrame | None = None) -> DataFrame:
+    """Segment rows of ``records`` (default: all stored records, computed once per session and input version)."""
     if records is not None:
         return seg.segment_latency(ctx.traced_sightings(records), ctx.topology, ctx.tables.devices, ctx.offsets)
-    key = (ctx.spark.sparkContext.applicationId, ctx.data_dir,
-           tuple(_stamp(ctx.data_dir, name) for name in SEGMENT_INPUTS))
-    if key not in _SEGMENTS:
-        _SEGMENTS.clear()
-        computed = seg.segment_latency(ctx.traced_sightings(), ctx.topology, ctx.tables.devices, ctx.offsets)
-        _SEGMENTS[key] = materialize(computed)
-    return _SEGMENTS[key]
+    return _once(ctx, "segments", lambda: seg.segments_from_step_times(
+        step_times_of(ctx), ctx.topology, ctx.tables.devices, ctx.offsets))
 
 
 def segment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +101,13 @@ def trace_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomplete traces with their missing steps and a reason."""
     ctx = context(spark, data_dir)
-    return seg.rejected_traces(seg.trace_step_times(ctx.traced_sightings(), ctx.topology), ctx.topology)
+    return seg.rejected_traces(step_times_of(ctx), ctx.topology)
 
 
 def step_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace and present step: time since the nearest lower present step."""
     ctx = context(spark, data_dir)
-    return seg.step_deltas(seg.trace_step_times(ctx.traced_sightings(), ctx.topology), ctx.topology)
+    return seg.step_deltas(step_times_of(ctx), ctx.topology)
 
 
 def step_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
