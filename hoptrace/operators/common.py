@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +43,18 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a result feeds several later steps (for example per-trace
     rows that are both aggregated per device and joined back): the work
     before it runs once, and the written copy survives lost executors. The
-    folder is the shared one named by ``spark.checkpoint.dir``.
+    folder is the shared one named by ``spark.checkpoint.dir``. The rows are
+    held (memory, spilling to disk) only while the copy is written, so the
+    write does not compute them a second time.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
