@@ -69,5 +69,7 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of: str = "2026-04-05
     cutoff = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc) - dt.timedelta(days=days)
     kept = storage.retain_since(context(spark, data_dir).records, cutoff.timestamp())
     path = out_dir or work_folder(spark, "retained")
-    storage.write_partitioned(kept.withColumn("capture_date", storage.capture_day()), path, ["capture_date"], "errorifexists")
-    return spark.read.parquet(path).select(*PROBE_RECORD_COLUMNS)
+    out = kept.withColumn("capture_date", storage.capture_day())
+    storage.write_partitioned(out, path, ["capture_date"], "errorifexists")
+    # Read back with the written schema: a window that keeps nothing writes no data files.
+    return spark.read.schema(out.schema).parquet(path).select(*PROBE_RECORD_COLUMNS)
