@@ -58,7 +58,7 @@ def label_steps(records: DataFrame, path_steps: DataFrame, roles: DataFrame, kee
     With ``keep_unmatched`` every record is kept and an unmatched one has leg
     'unknown' with NULL step; otherwise unmatched records are dropped.
     """
-    steps = F.broadcast(step_table(path_steps))
+    steps = bounded_broadcast(step_table(path_steps), bound=path_steps)
     labelled = with_roles(records, roles).join(
         steps, ["probe", "src_role", "dst_role"], "left" if keep_unmatched else "inner"
     )

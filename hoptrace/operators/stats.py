@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hoptrace.functions.timefns import MICROS_PER_HOUR, hour_bucket_us, us_to_ts
 from hoptrace.operators.common import bounded_broadcast, unpivot_columns
+from hoptrace.operators.quantiles import exact_quantiles
 
 
 def leg_values(segments: DataFrame, legs: Sequence[str], ids: Sequence[str] = (), scale: float = 1.0) -> DataFrame:
@@ -29,14 +30,16 @@ def _legs_frame(spark, legs: Sequence[str]) -> DataFrame:
 
 
 def leg_report(segments: DataFrame, legs: Sequence[str], scale: float = 1000.0) -> DataFrame:
-    """Per leg: exact median, sample deviation and count of non-NULL values (÷ ``scale``)."""
-    stats = leg_values(segments, legs, scale=scale).groupBy("leg").agg(
-        F.median("value").alias("median_ms"),
-        F.stddev_samp("value").alias("stddev_ms"),
-        F.count("value").alias("count"),
-    )
+    """Per leg: exact median, sample deviation and count of non-NULL values (÷ ``scale``).
+
+    Each leg is a whole-table group, so its median comes from the distributed
+    exact quantile rather than one task per leg.
+    """
+    long = leg_values(segments, legs, scale=scale)
+    spread = long.groupBy("leg").agg(F.stddev_samp("value").alias("stddev_ms"), F.count("value").alias("count"))
+    medians = exact_quantiles(long, ["leg"], "value", {"median_ms": 0.5}).drop("_n")
     return (
-        F.broadcast(_legs_frame(segments.sparkSession, legs)).join(stats, "leg", "left")
+        F.broadcast(_legs_frame(segments.sparkSession, legs)).join(spread, "leg", "left").join(medians, "leg", "left")
         .select("leg", "median_ms", "stddev_ms", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
     )
 
@@ -115,18 +118,18 @@ def equal_width_bins(long: DataFrame, bins: int = 10) -> DataFrame:
 
 def describe(long: DataFrame, legs: Sequence[str], digits: int = 2) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (interpolated) and max per leg, rounded half-even."""
-    def r(c: Column) -> Column:
-        return F.bround(c, digits)
-
-    stats = long.groupBy("leg").agg(
-        F.count("value").alias("count"),
-        r(F.avg("value")).alias("mean"), r(F.stddev_samp("value")).alias("std"),
-        r(F.min("value")).alias("min"),
-        r(F.percentile("value", 0.25)).alias("q1"), r(F.percentile("value", 0.5)).alias("median"),
-        r(F.percentile("value", 0.75)).alias("q3"), r(F.max("value")).alias("max"),
+    def r(c: str) -> Column:
+        return F.bround(F.col(c), digits).alias(c)
+
+    moments = long.groupBy("leg").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    return F.broadcast(_legs_frame(long.sparkSession, legs)).join(stats, "leg", "left").select(
-        "leg", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", "q1", "median", "q3", "max"
+    quartiles = exact_quantiles(long, ["leg"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("_n")
+    return (
+        F.broadcast(_legs_frame(long.sparkSession, legs)).join(moments, "leg", "left").join(quartiles, "leg", "left")
+        .select("leg", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+                r("mean"), r("std"), r("min"), r("q1"), r("median"), r("q3"), r("max"))
     )
 
 
@@ -152,14 +155,13 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank: str = "rank") ->
 def site_day_report(segments: DataFrame, devices: DataFrame) -> DataFrame:
     """Per (UTC day of start, device site): traces and medians of rtt and adjusted radio legs in ms."""
     sites = devices.where(F.col("ue_addr").isNotNull()).groupBy("ue_addr").agg(F.min_by("site", "device_id").alias("site"))
-    joined = segments.join(bounded_broadcast(sites, bound=devices), "ue_addr", "left")
-
-    def ms(c: str) -> Column:
-        return F.col(c) / F.lit(1000.0)
-
-    return joined.groupBy(F.to_date(us_to_ts("start")).alias("day"), "site").agg(
-        F.count(F.lit(1)).alias("traces"),
-        F.median(ms("rtt")).alias("median_rtt_ms"),
-        F.median(ms("ue_xran_adjust")).alias("median_up_ms"),
-        F.median(ms("xran_ue_adjust")).alias("median_down_ms"),
+    joined = segments.join(bounded_broadcast(sites, bound=devices), "ue_addr", "left").withColumn(
+        "day", F.to_date(us_to_ts("start"))
     )
+    keys = ["day", "site"]
+    counts = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("traces"))
+    out = counts
+    for column, name in (("rtt", "median_rtt_ms"), ("ue_xran_adjust", "median_up_ms"), ("xran_ue_adjust", "median_down_ms")):
+        ms = joined.select(*keys, (F.col(column) / F.lit(1000.0)).alias("_ms"))
+        out = out.join(exact_quantiles(ms, keys, "_ms", {name: 0.5}).drop("_n"), keys, "left")
+    return out.select("day", "site", "traces", "median_rtt_ms", "median_up_ms", "median_down_ms")

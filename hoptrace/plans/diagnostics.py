@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoptrace.functions.timefns import epoch_to_us, format_local, local_hour, parse_capture_text_us, us_to_ts
+from hoptrace.operators.quantiles import exact_quantiles
 from hoptrace.operators.labeling import address_names, label_steps, name_endpoints
 from hoptrace.operators.labeling import label_by_rules as _label_by_rules
 from hoptrace.operators.sessions import assign_traces
@@ -140,13 +141,16 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = context(spark, data_dir).records
     delay = (F.unix_micros("written_at") - epoch_to_us("epoch")).alias("delay_us")
     d = recs.select("probe", delay)
-    return d.groupBy("probe").agg(
+    counts = d.groupBy("probe").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("delay_us") > 60_000_000, 1)).alias("late_1min"),
         F.count(F.when(F.col("delay_us") > 3_600_000_000, 1)).alias("late_1h"),
         F.max("delay_us").alias("max_delay_us"),
-        F.percentile("delay_us", 0.99).alias("p99_delay_us"),
     )
+    # A probe is a whole-table share of rows: exact p99 without one task per probe.
+    p99 = exact_quantiles(d, ["probe"], "delay_us", {"p99_delay_us": 0.99}).drop("_n")
+    return counts.join(p99, "probe", "left").select(
+        "probe", "records", "late_1min", "late_1h", "max_delay_us", "p99_delay_us")
 
 
 def distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

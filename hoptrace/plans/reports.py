@@ -9,6 +9,7 @@ from hoptrace.functions.timefns import MICROS_PER_HOUR, hour_bucket_us, us_to_ts
 from hoptrace.operators import segments as seg
 from hoptrace.operators import stats
 from hoptrace.operators.common import bounded_broadcast
+from hoptrace.operators.quantiles import exact_quantiles
 from hoptrace.plans.context import context
 from hoptrace.plans.segmentation import segments_of
 from hoptrace.sources.clocklogs import parse_clock_offsets as _parse_offsets
@@ -94,9 +95,10 @@ def device_latency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten devices with the highest median round trip among those with enough complete traces."""
     ctx, segs = _segments(spark, data_dir)
     devices = ctx.tables.devices
-    per_addr = segs.groupBy("ue_addr").agg(
-        F.count(F.lit(1)).alias("traces"), F.median(F.col("rtt") / F.lit(1000.0)).alias("median_rtt_ms")
-    ).where(F.col("traces") >= MIN_TRACES_FOR_RANKING)
+    # One device (a monitor) may hold a large share of all traces: exact median without one task per device.
+    rtt_ms = segs.select("ue_addr", (F.col("rtt") / F.lit(1000.0)).alias("rtt_ms"))
+    per_addr = exact_quantiles(rtt_ms, ["ue_addr"], "rtt_ms", {"median_rtt_ms": 0.5}).withColumnRenamed(
+        "_n", "traces").where(F.col("traces") >= MIN_TRACES_FOR_RANKING)
     dev = devices.where(F.col("ue_addr").isNotNull()).select("ue_addr", "device_id", "host")
     ranked = per_addr.join(bounded_broadcast(dev, bound=devices), "ue_addr")
     top = stats.top_n(ranked, 10, [F.col("median_rtt_ms").desc(), F.col("device_id").asc()])

@@ -156,3 +156,21 @@ def test_unknown_links_are_leg_unknown(spark):
 
     rows = segmentation.label_steps(spark, folder).where(F.col("leg") == "unknown").collect()
     assert [(r["src"], r["step"]) for r in rows] == [("10.9.9.9", None)]
+
+
+def test_exact_quantiles_match_interpolated_percentiles(spark):
+    import numpy as np
+
+    from hoptrace.operators.quantiles import exact_quantiles
+
+    rng = random.Random(3)
+    rows = [("hot", float(rng.randint(0, 400))) for _ in range(3000)]  # one large group with many ties
+    rows += [("small", float(v)) for v in (5, 1, 9, 9)] + [("one", 7.0), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p25": 0.25, "p50": 0.5, "p99": 0.99}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, buckets=8).collect()}
+    for group in ("hot", "small", "one"):
+        vals = np.array([v for g, v in rows if g == group and v is not None])
+        assert got[group]["_n"] == len(vals)
+        for name, p in probs.items():
+            assert abs(got[group][name] - float(np.percentile(vals, p * 100))) < 1e-9
