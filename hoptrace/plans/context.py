@@ -54,6 +54,15 @@ class Context:
         """Labelled sightings with their trace_start (traces formed from labelled rows only)."""
         return assign_traces(self.sightings(records))
 
+    def all_traced(self) -> DataFrame:
+        """Every stored record with t (µs) and trace_start, traces formed from all rows of a key.
+
+        Written once per session and input version: the coverage, lag,
+        timeline and sighting reports all start from it.
+        """
+        return written_once(self, "all_traced", ["probe_records"],
+                            lambda: assign_traces(self.records.withColumn("t", epoch_to_us("epoch"))))
+
     def traced_records(self, records: DataFrame | None = None) -> DataFrame:
         """All probe records with t (µs) and trace_start (traces formed from every row of a key)."""
         recs = self.records if records is None else records
@@ -82,6 +91,25 @@ def _roles(spark: SparkSession, data_dir: str, stamp: tuple) -> DataFrame:
     return materialize(address_roles(t.endpoints, t.devices))
 
 
+_WRITTEN: dict[tuple, DataFrame] = {}
+
+
+def written_once(ctx: Context, what: str, inputs: list[str], build) -> DataFrame:
+    """``build()`` written once to the checkpoint folder per session, data folder and input version.
+
+    Like the tables a segmentation job writes for its reports, shared
+    intermediate tables are computed once and re-read. A change to any input
+    file gives a new key, so the table is recomputed.
+    """
+    key = (what, ctx.spark.sparkContext.applicationId, ctx.data_dir,
+           tuple(_stamp(ctx.data_dir, name) for name in inputs))
+    if key not in _WRITTEN:
+        for old in [k for k in _WRITTEN if k[0] == what]:
+            del _WRITTEN[old]
+        _WRITTEN[key] = materialize(build())
+    return _WRITTEN[key]
+
+
 def context(spark: SparkSession, data_dir: str) -> Context:
     return Context(spark, data_dir)
 

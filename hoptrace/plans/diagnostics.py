@@ -69,8 +69,7 @@ def named_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_traced(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    ctx = context(spark, data_dir)
-    return ctx.traced_records(ctx.records.select(*columns))
+    return context(spark, data_dir).all_traced().select(*columns, "t", "trace_start")
 
 
 def probe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +223,7 @@ LINK_TRACE = ["probe", "src", "dst", "flow", "sequence", "trace_start"]
 def first_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per packet and probe link, the report stored first (later repeats dropped)."""
     ctx = context(spark, data_dir)
-    traced = ctx.traced_records()
+    traced = ctx.all_traced()
     row = F.struct(*PROBE_RECORD_COLUMNS)
     order = F.struct("written_at", "epoch", "htime", "data_time")
     return traced.groupBy(*LINK_TRACE).agg(F.min_by(row, order).alias("_r")).select(
@@ -234,7 +233,7 @@ def first_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per packet and probe link: latest capture and store time and the number of reports."""
-    traced = context(spark, data_dir).traced_records()
+    traced = context(spark, data_dir).all_traced()
     return traced.groupBy(*LINK_TRACE).agg(
         F.max("epoch").alias("max_epoch"), F.max("written_at").alias("max_written_at"),
         F.count(F.lit(1)).alias("reports"),

@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrace.functions.timefns import epoch_to_us
 from hoptrace.operators import segments as seg
 from hoptrace.operators.labeling import label_steps as _label_steps
 from hoptrace.operators.labeling import labelled_sightings
 from hoptrace.operators.sessions import assign_traces
-from hoptrace.operators.common import materialize
-from hoptrace.plans.context import _stamp, context, written_before
+from hoptrace.plans.context import context, written_before, written_once
 
 STORED_CUTOFF = "2026-03-09 00:00:00"
 
@@ -37,23 +35,10 @@ def trace_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_INPUTS = ["probe_records", "path_steps", "endpoints", "devices", "clock_lines"]
-_WRITTEN: dict[tuple, DataFrame] = {}
 
 
 def _once(ctx, what: str, build) -> DataFrame:
-    """``build()`` written once to the checkpoint folder per session, data folder and input version.
-
-    Several jobs start from the same per-trace tables; like tables a
-    segmentation job writes for its reports, they are computed once and
-    re-read. Any change to an input file gives a new key and a recomputation.
-    """
-    key = (what, ctx.spark.sparkContext.applicationId, ctx.data_dir,
-           tuple(_stamp(ctx.data_dir, name) for name in SEGMENT_INPUTS))
-    if key not in _WRITTEN:
-        for old in [k for k in _WRITTEN if k[0] == what]:
-            del _WRITTEN[old]
-        _WRITTEN[key] = materialize(build())
-    return _WRITTEN[key]
+    return written_once(ctx, what, SEGMENT_INPUTS, build)
 
 
 def step_times_of(ctx) -> DataFrame:
@@ -83,12 +68,11 @@ def segment_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace (from all rows of a key): records, distinct labelled steps, probes, completeness."""
     ctx = context(spark, data_dir)
-    recs = ctx.records.select("probe", "src", "dst", "flow", "sequence", "epoch")
-    labelled = _label_steps(recs, ctx.tables.path_steps, ctx.roles).withColumn("t", epoch_to_us("epoch"))
+    traced = ctx.all_traced().select("probe", "src", "dst", "flow", "sequence", "trace_start")
+    labelled = _label_steps(traced, ctx.tables.path_steps, ctx.roles)
     n_steps = len(ctx.topology.step_ids)
     return (
-        assign_traces(labelled)
-        .groupBy("flow", "sequence", "trace_start")
+        labelled.groupBy("flow", "sequence", "trace_start")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct("step").cast("int").alias("steps"),
