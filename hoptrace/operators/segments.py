@@ -116,11 +116,17 @@ def segment_latency(traced: DataFrame, topo: Topology, devices: DataFrame, offse
     return segments_from_step_times(trace_step_times(traced, topo), topo, devices, offsets)
 
 
-def segments_from_step_times(step_times: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Complete traces of ``step_times`` with range-scoped clock offset and adjusted legs."""
-    # Complete traces feed both the per-device offset ranges and the final
-    # join; write them once (they are far fewer than the sightings).
-    rows = materialize(segment_rows(step_times, topo))
+def segments_from_step_times(step_times: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame,
+                             written: bool = False) -> DataFrame:
+    """Complete traces of ``step_times`` with range-scoped clock offset and adjusted legs.
+
+    Complete traces feed both the per-device offset ranges and the final
+    join; unless ``step_times`` is already a written table, they are written
+    once (they are far fewer than the sightings).
+    """
+    rows = segment_rows(step_times, topo)
+    if not written:
+        rows = materialize(rows)
     per_device = range_offsets(rows, devices, offsets)
     return apply_offsets(rows, per_device, ["ue_addr"], topo, bound=devices).select(*segment_columns(topo))
 

@@ -211,7 +211,7 @@ def records_seen_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     probes = ctx.topology.probes
     recs = ctx.records.where(F.col("probe").isin(*probes))
-    keys = recs.groupBy("flow", "sequence").agg(F.count_distinct("probe").alias("_n")).where(
+    keys = recs.groupBy("flow", "sequence").agg(F.size(F.collect_set("probe")).alias("_n")).where(
         F.col("_n") == len(probes)
     ).select("flow", "sequence")
     return recs.join(keys, ["flow", "sequence"], "left_semi").select(*PROBE_RECORD_COLUMNS)

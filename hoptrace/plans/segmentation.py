@@ -51,7 +51,7 @@ def segments_of(ctx, records: DataFrame | None = None) -> DataFrame:
     if records is not None:
         return seg.segment_latency(ctx.traced_sightings(records), ctx.topology, ctx.tables.devices, ctx.offsets)
     return _once(ctx, "segments", lambda: seg.segments_from_step_times(
-        step_times_of(ctx), ctx.topology, ctx.tables.devices, ctx.offsets))
+        step_times_of(ctx), ctx.topology, ctx.tables.devices, ctx.offsets, written=True))
 
 
 def segment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,9 @@ def trace_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled.groupBy("flow", "sequence", "trace_start")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.count_distinct("step").cast("int").alias("steps"),
-            F.count_distinct("probe").cast("int").alias("probes"),
+            # Step and probe sets are bounded by the path, so one aggregation suffices.
+            F.size(F.collect_set("step")).cast("int").alias("steps"),
+            F.size(F.collect_set("probe")).cast("int").alias("probes"),
         )
         .withColumn("complete", F.col("steps") == n_steps)
     )
