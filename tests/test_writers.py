@@ -50,3 +50,40 @@ def test_retention_writes_a_new_location_and_keeps_the_source(spark):
     assert kept.count() == 8 and os.path.isdir(out)
     assert storage.apply_retention(spark, folder, as_of="2023-05-01", out_dir=_fresh("r2")).count() == 0
     assert spark.read.parquet(os.path.join(folder, "probe_records.parquet")).count() == 8
+
+
+def test_directional_writer_one_table_per_direction(spark):
+    folder = b.write_tables(spark, b.trace(b.BASE_US) + b.trace(b.BASE_US + 10_000_000, seq=726))
+    up, down = _fresh("up"), _fresh("down")
+    for _ in range(2):
+        ingest.write_directional(spark, folder, up, down)
+    ups, downs = spark.read.parquet(up).collect(), spark.read.parquet(down).collect()
+    assert len(ups) == 2 and len(downs) == 2
+    assert {r["direction"] for r in ups} == {"uplink"} and {r["direction"] for r in downs} == {"downlink"}
+    assert all(r["stepsum"] == r["rtt"] == 33000 for r in ups + downs)
+
+
+def test_capture_files_are_cut_into_frames(spark):
+    from hoptrace.sources import pcap
+
+    folder = tempfile.mkdtemp(prefix="hoptrace-pcap-", dir="/tmp")
+    # Made-up frame bytes; only the record framing matters here.
+    frames = [(1677766459000000, b"\x01" * 60, 60), (1677766459000123, b"\x02" * 96, 1500)]
+    pcap.write_pcap(os.path.join(folder, "magma-p00-h000.pcap"), frames)
+    pcap.write_pcap(os.path.join(folder, "ue-p00-h000.pcap"), frames[:1], link_type=113)
+    with open(os.path.join(folder, "ue-p00-h000.pcap"), "ab") as fh:
+        fh.write(b"\x00" * 10)  # a cut-off record at the end is dropped
+    with open(os.path.join(folder, "notes.pcap"), "wb") as fh:
+        fh.write(b"not a capture file")
+    rows = sorted(pcap.read_captures(spark, folder).collect(), key=lambda r: (r["capture_file"], r["frame_no"]))
+    got = [(r["probe"], r["capture_file"], r["frame_no"], r["ts_us"], r["link_type"], r["orig_len"], bytes(r["frame"]))
+           for r in rows]
+    assert got == [
+        ("magma", "magma-p00-h000.pcap", 1, 1677766459000000, 1, 60, b"\x01" * 60),
+        ("magma", "magma-p00-h000.pcap", 2, 1677766459000123, 1, 1500, b"\x02" * 96),
+        ("ue", "ue-p00-h000.pcap", 1, 1677766459000000, 113, 60, b"\x01" * 60),
+    ]
+    stream = pcap.stream_captures(spark, folder)
+    q = stream.writeStream.format("memory").queryName("cut_frames").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("cut_frames").count() == 3
