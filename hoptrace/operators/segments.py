@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptrace.operators.common import bounded_broadcast, materialize
+from hoptrace.operators.quantiles import exact_quantiles
 from hoptrace.operators.topology import Topology
 
 TRACE_KEY = ["flow", "sequence", "trace_start"]
@@ -73,20 +74,19 @@ def range_offsets(segments: DataFrame, devices: DataFrame, offsets: DataFrame) -
 
     The median is over the host's samples with time inside [earliest, latest]
     start of the device's complete traces. A host without any samples gets 0;
-    a host with samples but none in range gets NULL. One pass over the
-    samples: they meet the (broadcast, per-device) ranges on the host, and one
-    aggregation gives both the in-range median and whether the host has any
-    sample at all.
+    a host with samples but none in range gets NULL. The samples meet the
+    (broadcast, per-device) ranges on the host; a host that samples all year
+    is a large group, so the median is the distributed exact quantile.
     """
     ranges = device_offset_ranges(segments, devices)
     # Device addresses are step-0 sources, so there is at most one range per device.
     r = bounded_broadcast(ranges, bound=devices)
     samples = offsets.select("host", F.unix_micros("ts").alias("ts_us"), "offset_us")
-    in_range = F.col("ts_us").between(F.col("lo"), F.col("hi"))
-    per_device = samples.join(r, "host").groupBy("ue_addr").agg(
-        F.median(F.when(in_range, F.col("offset_us"))).alias("_median"), F.count(F.lit(1)).alias("_samples")
-    )
-    return ranges.join(per_device, "ue_addr", "left").select(
+    joined = samples.join(r, "host")
+    in_range = joined.where(F.col("ts_us").between(F.col("lo"), F.col("hi"))).select("ue_addr", "offset_us")
+    medians = exact_quantiles(in_range, ["ue_addr"], "offset_us", {"_median": 0.5}).drop("_n")
+    sampled = joined.groupBy("ue_addr").agg(F.count(F.lit(1)).alias("_samples"))
+    return ranges.join(sampled, "ue_addr", "left").join(medians, "ue_addr", "left").select(
         "ue_addr", F.when(F.col("_samples").isNull(), F.lit(0.0)).otherwise(F.col("_median")).alias("offset")
     )
 

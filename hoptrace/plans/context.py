@@ -43,7 +43,8 @@ class Context:
 
     @property
     def offsets(self) -> DataFrame:
-        return parse_clock_offsets(self.tables.clock_lines)
+        """Parsed clock offsets, written once per session and input version (segments and reports share them)."""
+        return written_once(self, "offsets", ["clock_lines"], lambda: parse_clock_offsets(self.tables.clock_lines))
 
     def sightings(self, records: DataFrame | None = None) -> DataFrame:
         """Labelled sightings (unmatched dropped) of ``records`` (default: all probe records)."""

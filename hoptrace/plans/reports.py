@@ -12,7 +12,6 @@ from hoptrace.operators.common import bounded_broadcast
 from hoptrace.operators.quantiles import exact_quantiles
 from hoptrace.plans.context import context
 from hoptrace.plans.segmentation import segments_of
-from hoptrace.sources.clocklogs import parse_clock_offsets as _parse_offsets
 
 # Radio legs corrected by the device clock offset, as the histogram panel shows them.
 RADIO_ADJUSTED_LEGS = ["ue_xran_adjust", "xran_ue_adjust"]
@@ -123,12 +122,12 @@ def leg_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed clock offsets of every host, one row per host and second."""
-    return _parse_offsets(context(spark, data_dir).tables.clock_lines)
+    return context(spark, data_dir).offsets
 
 
 def offset_median_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly median clock offset per host (µs) and the number of samples."""
-    offsets = _parse_offsets(context(spark, data_dir).tables.clock_lines).where(F.col("offset_us").isNotNull())
+    offsets = context(spark, data_dir).offsets.where(F.col("offset_us").isNotNull())
     bucket = hour_bucket_us(F.unix_micros("ts"), MICROS_PER_HOUR)
     return offsets.groupBy("host", bucket.alias("_b")).agg(
         F.median("offset_us").alias("median_offset_us"), F.count(F.lit(1)).alias("samples")
