@@ -174,3 +174,23 @@ def test_exact_quantiles_match_interpolated_percentiles(spark):
         assert got[group]["_n"] == len(vals)
         for name, p in probs.items():
             assert abs(got[group][name] - float(np.percentile(vals, p * 100))) < 1e-9
+
+
+def test_row_shift_operators_agree_with_the_segment_legs(spark):
+    from hoptrace.operators import windows
+
+    cols = ", ".join(f"s{k} long" for k in range(8))
+    times = [b.BASE_US + off for off in b.GOLDEN_OFFSETS_US]
+    df = spark.createDataFrame([(7, "725/54530", b.BASE_US, *times)], f"flow long, sequence string, trace_start long, {cols}")
+    rows = windows.step_rows(df, list(range(8)))
+    rows = rows.withColumn("delta", F.col("t") - F.lag("t").over(windows.trace_window(windows.TRACE_KEY)))
+    rows = windows.round_trip(rows, 8)
+    rows = windows.step_sum(rows, 7)
+    rows = windows.with_trace_size(rows)
+    rows = windows.backfill(rows, "rtt")
+    got = rows.orderBy("step").collect()
+    assert [r["delta"] for r in got][1:] == [20000, 500, 300, 100, 400, 600, 11100]
+    assert all(r["rtt"] == 33000 for r in got) and got[-1]["stepsum"] == 33000
+    assert all(r["trace_size"] == 8 for r in got)
+    filled = windows.forward_fill(rows.withColumn("first_t", F.when(F.col("step") == 0, F.col("t"))), "first_t")
+    assert {r["first_t"] for r in filled.collect()} == {b.BASE_US}
