@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MINUTE_US = 60_000_000
+from hoptrace.operators.common import materialize
+
+SECOND_US = 1_000_000
 
 
 def near_predecessor(df: DataFrame, keys: Sequence[str], t: str, within_us: int,
-                     bucket_us: int = MINUTE_US, out: str = "_gap") -> DataFrame:
+                     bucket_us: int = SECOND_US, out: str = "_gap") -> DataFrame:
     """Add ``out`` = t minus the previous row's t (same keys, sorted by t) whenever that gap can be below ``within_us``.
 
     Rows are partitioned by (keys, time bucket) so a busy link spreads over
-    many tasks; a bucket's first row looks up the last time of the adjacent
+    many tasks (a one-second bucket of one link bounds a task by the link's
+    packet rate); a bucket's first row looks up the last time of the adjacent
     earlier bucket through a small per-bucket summary. Gaps reaching past an
     empty bucket are at least a bucket wide and come out NULL.
     """
@@ -24,6 +27,8 @@ def near_predecessor(df: DataFrame, keys: Sequence[str], t: str, within_us: int,
     kb = keys + ["_bucket"]
     rows = df.where(F.col(t).isNotNull()).withColumn("_bucket", F.floor(F.col(t) / F.lit(width)).cast("long"))
     rows = rows.withColumn("_prev", F.lag(t).over(Window.partitionBy(*kb).orderBy(t)))
+    # Feeds both the per-bucket summary and the join below: write once, keeping the partitioning.
+    rows = materialize(rows)
     last = rows.groupBy(*kb).agg(F.max(t).alias("_prev_bucket_last")).withColumn("_bucket", F.col("_bucket") + 1)
     joined = rows.join(last, kb, "left")
     return joined.withColumn(out, F.col(t) - F.coalesce("_prev", "_prev_bucket_last")).drop(
