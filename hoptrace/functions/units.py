@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 DURATION_PATTERN = r"^([+-]?(?:\d+\.?\d*|\.\d+))(ns|us|ms|s)$"
 
-# Microseconds per unit of a clock-tool duration suffix.
-UNIT_MICROS = {"ns": 0.001, "us": 1.0, "ms": 1000.0, "s": 1_000_000.0}
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -194,3 +194,18 @@ def test_row_shift_operators_agree_with_the_segment_legs(spark):
     assert all(r["trace_size"] == 8 for r in got)
     filled = windows.forward_fill(rows.withColumn("first_t", F.when(F.col("step") == 0, F.col("t"))), "first_t")
     assert {r["first_t"] for r in filled.collect()} == {b.BASE_US}
+
+
+def test_small_column_helpers(spark):
+    from hoptrace.functions.keys import join_label
+    from hoptrace.functions.timefns import local_midnight_us, truncate_second
+    from hoptrace.functions.units import seconds_to, us_to_ms
+
+    row = spark.createDataFrame([(7, "a", 1.5, 2500, dt.datetime(2026, 3, 8, 12, 0, 1, 999999))],
+                                "n long, s string, sec double, us long, ts timestamp").select(
+        join_label("n", "s").alias("label"), seconds_to("sec", "ms").alias("ms"), us_to_ms("us").alias("ums"),
+        truncate_second("ts").alias("whole"), local_midnight_us("2026-03-08", "America/New_York").alias("midnight"),
+    ).first()
+    assert row["label"] == "7/a" and row["ms"] == 1500.0 and row["ums"] == 2.5
+    assert row["whole"] == dt.datetime(2026, 3, 8, 12, 0, 1)
+    assert row["midnight"] == int(dt.datetime(2026, 3, 8, 5, 0, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
