@@ -99,11 +99,15 @@ def apply_offsets(segments: DataFrame, per_key_offsets: DataFrame, keys: list[st
     to decide on broadcasting without executing it.
     """
     joined = segments.join(bounded_broadcast(per_key_offsets, bound=bound), keys, "left")
-    adjusted = {
+    return adjust_legs(joined, topo)
+
+
+def adjust_legs(df: DataFrame, topo: Topology) -> DataFrame:
+    """Add ``<leg>_adjust = leg + offset_sign × offset`` for the legs that cross the device clock."""
+    return df.withColumns({
         f"{s.leg}_adjust": F.col(s.leg).cast("double") + F.lit(float(s.offset_sign)) * F.col("offset")
         for s in topo.adjusted
-    }
-    return joined.withColumns(adjusted)
+    })
 
 
 def segment_columns(topo: Topology) -> list[str]:
@@ -195,3 +199,4 @@ def step_time_matrix(traced: DataFrame, topo: Topology) -> DataFrame:
     """Trace × step table of the mean sighting time (repeats included), as DOUBLE µs."""
     aggs = [F.avg(F.when(F.col("step") == s, F.col("t"))).alias(topo.step_column(s)) for s in topo.step_ids]
     return traced.groupBy(*TRACE_KEY).agg(*aggs)
+

@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoptrace.functions.timefns import MICROS_PER_HOUR, epoch_to_us, hour_bucket_us
+from hoptrace.functions.timefns import epoch_to_us
 from hoptrace.operators import segments as seg
-from hoptrace.operators.common import bounded_broadcast
+from hoptrace.operators.offsets import with_hourly_offset
 from hoptrace.operators.labeling import label_steps
 from hoptrace.operators.topology import Topology
 from hoptrace.sources import captures as cap
@@ -89,36 +89,10 @@ def trace_stream(records: DataFrame, path_steps: DataFrame, roles: DataFrame, to
     )
 
 
-def hourly_offsets(offsets: DataFrame, devices: DataFrame) -> DataFrame:
-    """(ue_addr, hour, offset): median offset of the device host's samples in each UTC hour.
-
-    Devices whose host has no samples at all get offset 0 for every hour; that
-    is expressed by a NULL hour, matched separately.
-    """
-    dev = devices.where(F.col("ue_addr").isNotNull()).groupBy("ue_addr").agg(F.min_by("host", "device_id").alias("host"))
-    samples = offsets.where(F.col("offset_us").isNotNull()).select(
-        "host", hour_bucket_us(F.unix_micros("ts"), MICROS_PER_HOUR).alias("hour"), "offset_us"
-    )
-    medians = samples.groupBy("host", "hour").agg(F.median("offset_us").alias("offset"))
-    hosts = offsets.select("host").distinct()
-    without = dev.join(hosts, "host", "left_anti").select("ue_addr", F.lit(None).cast("long").alias("hour"),
-                                                          F.lit(0.0).alias("offset"))
-    return dev.join(medians, "host").select("ue_addr", "hour", "offset").unionByName(without)
-
-
 def segments_from_traces(traces: DataFrame, hour_offsets: DataFrame, devices: DataFrame, topo: Topology) -> DataFrame:
     """Complete traces as segment rows with the offset of their start hour (0 without samples, NULL without one that hour)."""
-    rows = seg.segment_rows(traces, topo).withColumn("_hour", hour_bucket_us("start", MICROS_PER_HOUR))
-    o = bounded_broadcast(hour_offsets)
-    in_hour = o.where(F.col("hour").isNotNull()).select("ue_addr", F.col("hour").alias("_hour"), F.col("offset").alias("_h"))
-    none = o.where(F.col("hour").isNull()).select("ue_addr", F.col("offset").alias("_z"))
-    joined = rows.join(in_hour, ["ue_addr", "_hour"], "left").join(none, "ue_addr", "left")
-    with_offset = joined.withColumn("offset", F.coalesce("_z", "_h")).drop("_hour", "_h", "_z")
-    adjusted = {
-        f"{s.leg}_adjust": F.col(s.leg).cast("double") + F.lit(float(s.offset_sign)) * F.col("offset")
-        for s in topo.adjusted
-    }
-    return with_offset.withColumns(adjusted).select(*seg.segment_columns(topo))
+    rows = with_hourly_offset(seg.segment_rows(traces, topo), hour_offsets)
+    return seg.adjust_legs(rows, topo).select(*seg.segment_columns(topo))
 
 
 def incomplete_traces(traces: DataFrame, topo: Topology) -> DataFrame:

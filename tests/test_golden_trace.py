@@ -71,3 +71,21 @@ def test_device_clock_ahead_gives_negative_leg_and_same_rtt(spark):
     folder = b.write_tables(spark, rows)
     (row,) = segmentation.segment_latency(spark, folder).collect()
     assert row["ue_xran"] == -5000 and row["rtt"] == 33000
+
+
+def test_offset_scopes(spark):
+    from hoptrace.operators import offsets, segments
+    from hoptrace.plans.context import context
+
+    second = b.BASE_US + 10_000_000
+    clock = _clock_rows(b.BASE_US, [(0, "+1000us"), (5, "+2.0ms"), (10, "+0.006s"), (7200, "+9ms")])
+    folder = b.write_tables(spark, b.trace(b.BASE_US) + b.trace(second, seq=726), clock)
+    ctx = context(spark, folder)
+    rows = segments.segment_rows(segments.trace_step_times(ctx.traced_sightings(), ctx.topology), ctx.topology)
+    by_scope = {}
+    for scope in ("range", "bucket", "global"):
+        got = offsets.attach_offset(rows, ctx.tables.devices, ctx.offsets, ctx.topology, scope).collect()
+        by_scope[scope] = sorted((r["offset"], r["ue_xran_adjust"]) for r in got)
+    assert by_scope["range"] == [(2000.0, 18000.0), (2000.0, 18000.0)]
+    assert by_scope["global"] == by_scope["range"]
+    assert by_scope["bucket"] == [(2000.0, 18000.0), (2000.0, 18000.0)]
