@@ -130,3 +130,14 @@ def reply_rtts(sightings: DataFrame, window_us: int = REPLY_WINDOW_US) -> DataFr
         "probe", "capture_file", "frame_no", "payload_us",
         ((F.col("ts_us") - F.col("req_us")) / F.lit(1000.0)).alias("rtt_ms"),
     )
+
+
+def decode_summary(frames: DataFrame) -> DataFrame:
+    """Per capture file: frames, frames with no decodable IPv4 packet, ICMP echo and TCP frames."""
+    d = decode_frames(frames)
+    return d.groupBy("probe", "capture_file").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count(F.when(~F.col("ip_ok"), 1)).alias("undecodable"),
+        F.count(F.when(F.col("icmp_ok"), 1)).alias("icmp_echo"),
+        F.count(F.when(F.col("tcp_ok"), 1)).alias("tcp"),
+    )

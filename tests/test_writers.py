@@ -87,3 +87,21 @@ def test_capture_files_are_cut_into_frames(spark):
     q = stream.writeStream.format("memory").queryName("cut_frames").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("cut_frames").count() == 3
+
+
+def test_offset_rtt_and_capture_writers_are_idempotent(spark, sf0001):
+    offsets, rtts, records, summary = _fresh("offsets"), _fresh("rtts"), _fresh("records"), _fresh("summary")
+    for _ in range(2):
+        ingest.write_offsets(spark, sf0001, offsets)
+        ingest.write_device_rtts(spark, sf0001, rtts)
+        ingest.write_capture_records(spark, sf0001, records, summary)
+    from hoptrace.plans import captures, experiments, reports
+
+    assert spark.read.parquet(offsets).count() == reports.parse_clock_offsets(spark, sf0001).count()
+    assert spark.read.parquet(rtts).count() == experiments.device_ping_rtts(spark, sf0001).count()
+    assert spark.read.parquet(records).count() == captures.capture_icmp_records(spark, sf0001).count()
+    assert any(p.startswith("capture_date=") for p in os.listdir(records))
+    s = spark.read.parquet(summary)
+    frames = spark.read.parquet(os.path.join(sf0001, "frames.parquet"))
+    assert s.agg({"frames": "sum"}).first()[0] == frames.count()
+    assert s.agg({"undecodable": "sum"}).first()[0] > 0
