@@ -8,9 +8,10 @@ RTTs give each segment's share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoptrace.operators.ranking import group_positions
 from hoptrace.plans.context import context
 
 # The radio-side vantage inside the core probe's captures.
@@ -51,11 +52,9 @@ def breakdown(probe_rtts: DataFrame, device: DataFrame) -> DataFrame:
         return v.where(F.col("vantage") == name).select("experiment", "timestamp", F.col("rtt").alias(name))
 
     probes = side("xran").join(side("epc"), ["experiment", "timestamp"]).join(side("cloudlet"), ["experiment", "timestamp"])
-    by_exp = Window.partitionBy("experiment")
-    probes = probes.withColumn(
-        "position", F.row_number().over(by_exp.orderBy("timestamp", "xran", "epc", "cloudlet")).cast("long")
-    )
-    dev = device.withColumn("position", F.row_number().over(by_exp.orderBy("file_name", "line_no")).cast("long")).select(
+    # Positions per experiment without sorting a whole experiment in one task.
+    probes = group_positions(probes, ["experiment"], ["timestamp", "xran", "epc", "cloudlet"])
+    dev = group_positions(device, ["experiment"], ["file_name", "line_no"]).select(
         "experiment", "position", F.col("rtt_ms").alias("device")
     )
     both = dev.join(probes, ["experiment", "position"], "full")

@@ -209,3 +209,18 @@ def test_small_column_helpers(spark):
     assert row["label"] == "7/a" and row["ms"] == 1500.0 and row["ums"] == 2.5
     assert row["whole"] == dt.datetime(2026, 3, 8, 12, 0, 1)
     assert row["midnight"] == int(dt.datetime(2026, 3, 8, 5, 0, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_group_positions_number_rows_like_row_number(spark):
+    from hoptrace.operators.ranking import group_positions
+
+    rng = random.Random(11)
+    rows = [("hot", rng.randint(0, 50), rng.randint(0, 3)) for _ in range(500)]
+    rows += [("cold", 5, 1), ("cold", 2, 9), ("cold", 2, 9)]
+    df = spark.createDataFrame(rows, "g string, a long, b long")
+    got = group_positions(df, ["g"], ["a", "b"], partitions=7).collect()
+    for group in ("hot", "cold"):
+        mine = sorted((r["position"], r["a"], r["b"]) for r in got if r["g"] == group)
+        expected = sorted((a, b) for g, a, b in rows if g == group)
+        assert [p for p, _, _ in mine] == list(range(1, len(expected) + 1))
+        assert [(a, b) for _, a, b in mine] == expected
