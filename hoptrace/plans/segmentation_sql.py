@@ -272,3 +272,11 @@ SELECT flow, sequence, start, 'downlink', xran_ue, xran_ue_adjust, epc_xran, clo
        ue_xran + xran_epc + epc_cloudlet + cloudlet_proc + cloudlet_epc + epc_xran + xran_ue
 FROM stored
 """
+
+# Segments over records stored before the cutoff, as a stored segments table would hold them.
+_STORED_RECORDS = "(SELECT * FROM probe_records WHERE written_at < TIMESTAMP '2026-03-09 00:00:00') r"
+
+UNSTORED_SEGMENTS_SQL = (
+    f"SELECT * FROM ({SEGMENT_LATENCY_SQL}) EXCEPT ALL "
+    f"SELECT * FROM ({SEGMENT_LATENCY_SQL.replace('FROM probe_records r', 'FROM ' + _STORED_RECORDS)})"
+)
