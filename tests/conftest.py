@@ -17,10 +17,10 @@ def spark():
     s = build_session("local[4]", "hoptrace-tests", {"spark.sql.shuffle.partitions": "8",
                                                       "spark.default.parallelism": "8"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         import tempfile
 
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hoptrace-ckpt-", dir="/tmp"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hoptrace-ckpt-", dir="/tmp"))
     yield s
 
 
