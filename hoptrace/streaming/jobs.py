@@ -162,3 +162,43 @@ def paths(root: str) -> dict[str, str]:
     out = {n: os.path.join(root, n) for n in names}
     out.update({f"{n}_checkpoint": os.path.join(root, "_checkpoints", n) for n in names})
     return out
+
+
+def start_segmentation_streams(spark, records_dir: str, data_dir: str, root: str,
+                               trigger: str = "5 seconds") -> list[StreamingQuery]:
+    """Start the segmentation chain on a folder of arriving probe-record files.
+
+    ``records_dir`` receives Parquet files of probe records; the path,
+    endpoints, devices and clock lines are read from ``data_dir``. Tables and
+    checkpoints go below ``root`` (see ``paths``). Returns the running
+    queries: late-record quarantine, traces, segments and incomplete-trace
+    quarantine; each can be stopped and restarted from its checkpoint.
+    """
+    from hoptrace.operators.labeling import address_roles
+    from hoptrace.operators.offsets import hourly_offsets
+    from hoptrace.sources.clocklogs import parse_clock_offsets
+    from hoptrace.sources.tables import SCHEMAS, read_table
+
+    p = paths(root)
+    schema = SCHEMAS["probe_records"]
+    records = spark.readStream.schema(schema).parquet(records_dir).withColumn(
+        "written_at", F.col("written_at").cast("timestamp"))
+    path_steps = read_table(spark, data_dir, "path_steps")
+    devices = read_table(spark, data_dir, "devices")
+    roles = address_roles(read_table(spark, data_dir, "endpoints"), devices)
+    topo = Topology.from_table(path_steps)
+    queries = [
+        run(late_records(records), p["quarantine_late"], p["quarantine_late_checkpoint"],
+            available_now=False, processing_time=trigger),
+        run(trace_stream(records, path_steps, roles, topo), p["traces"], p["traces_checkpoint"],
+            available_now=False, processing_time=trigger),
+    ]
+    hours = hourly_offsets(parse_clock_offsets(read_table(spark, data_dir, "clock_lines")), devices)
+    trace_schema = trace_stream(spark.read.schema(schema).parquet(records_dir).withColumn(
+        "written_at", F.col("written_at").cast("timestamp")), path_steps, roles, topo).schema
+    traces = spark.readStream.schema(trace_schema).parquet(p["traces"])
+    queries.append(run(segments_from_traces(traces, hours, devices, topo), p["segments"], p["segments_checkpoint"],
+                       available_now=False, processing_time=trigger))
+    queries.append(run(incomplete_traces(traces, topo), p["quarantine_incomplete"],
+                       p["quarantine_incomplete_checkpoint"], available_now=False, processing_time=trigger))
+    return queries
