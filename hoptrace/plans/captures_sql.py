@@ -113,3 +113,47 @@ pairs AS (
 )
 SELECT probe, capture_file, frame_no, payload_us, (ts_us - req_us) / 1000.0 AS rtt_ms FROM pairs
 """
+
+
+def _option_walk(steps: int = 40) -> str:
+    """CTEs w1..w<steps>: one TCP option per step (end stops, no-op moves 1, timestamp is read, others skip)."""
+    ctes = []
+    for i in range(1, steps + 1):
+        prev = f"w{i - 1}"
+        kind = _byte("pos")
+        length = _byte("pos + 1")
+        ctes.append(f"""
+w{i} AS (
+    SELECT capture_file, frame_no, h, len, lim,
+           CASE WHEN done OR pos >= lim THEN pos
+                WHEN {kind} IS NULL OR {kind} = 0 THEN pos
+                WHEN {kind} = 1 THEN pos + 1
+                WHEN {kind} = 8 AND pos + 10 <= lim THEN pos
+                WHEN {length} IS NULL OR {length} < 2 THEN pos
+                ELSE pos + {length} END AS pos,
+           CASE WHEN NOT (done OR pos >= lim) AND {kind} = 8 AND pos + 10 <= lim THEN {_be('pos + 2', 4)} ELSE ts END AS ts,
+           done OR pos >= lim OR {kind} IS NULL OR {kind} = 0 OR ({kind} = 8 AND pos + 10 <= lim)
+               OR ({kind} <> 1 AND ({length} IS NULL OR {length} < 2)) AS done
+    FROM {prev}
+)""")
+    return ",".join(ctes)
+
+
+CAPTURE_TCP_RECORDS_SQL = "WITH " + DECODED_CTE + "," + ALLOWED_CTE + f""",
+tcp AS (
+    SELECT probe, capture_file, frame_no, ts_us, src, dst, h, len, l4,
+           {_be('l4 + 4', 4)} AS seqnum, {_byte('l4 + 13')} AS flags, {_be('l4 + 8', 4)} AS ack,
+           l4 + ({_byte('l4 + 12')} // 16) * 4 AS opt_end
+    FROM l6 WHERE NOT tunnelled AND proto = 6 AND {_has('l4', 20)}
+      AND src IN (SELECT address FROM allowed) AND dst IN (SELECT address FROM allowed)
+),
+w0 AS (
+    SELECT capture_file, frame_no, h, len, least(opt_end, len) AS lim, l4 + 20 AS pos,
+           CAST(NULL AS BIGINT) AS ts, false AS done
+    FROM tcp
+),""" + _option_walk() + """
+SELECT t.probe, t.capture_file, t.frame_no, t.src, t.dst, t.seqnum,
+       CASE WHEN t.flags & 16 <> 0 THEN CAST(t.ack AS DOUBLE) ELSE 0.0 END AS acknum,
+       coalesce(w.ts, 0) AS timestamp, t.ts_us / 1000000.0 AS epoch
+FROM tcp t JOIN w40 w ON w.capture_file = t.capture_file AND w.frame_no = t.frame_no
+"""
