@@ -15,12 +15,15 @@ from collections.abc import Callable, Iterator
 
 # White space as the vocabularies' split patterns understand it (Unicode White_Space).
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-ALNUM = "0-9A-Za-zÀ-ÖØ-öø-ʯ"
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ʯ"  # each is one letter in lower case, too
+ALNUM = f"0-9{LETTERS}"
 MARKS = r"!-/:-@\[-`{-~"  # ASCII punctuation
 
 # No token crosses these borders: before white space that precedes a word, and from a letter or digit to punctuation.
 SAFE_CHUNK = re.compile(f" ?[{ALNUM}]+(?![^{MARKS}{WHITE}])| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
+ONE_WORD = re.compile(f" ?[{LETTERS}]+")
+
 # A place to cut very long texts before encoding: a single space between two words.
 BORDER = re.compile(f"(?<=[{ALNUM}]) (?=[{ALNUM}])")
 
@@ -74,16 +77,26 @@ class ChunkEncoder:
         self._special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._cut_special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
+        self._spelling = {ord(c): self._words(c)[0] for c in map(chr, range(0x2B0)) if ONE_WORD.fullmatch(c)}
+        self._spelling[ord(" ")] = self._words(" a")[0][:-1]
         self._ids = ChunkMemory(lambda chunk: struct.pack(f"<{len(i := self._encode(chunk))}I", *i), most_chunks)
         self._counts = ChunkMemory(lambda chunk: len(self._encode(chunk)), most_chunks)
 
+    def _words(self, chunk: str) -> list[str]:
+        """The words that the vocabulary's merges apply to, in its own spelling of bytes."""
+        t = self._tokenizer
+        text = t.normalizer.normalize_str(chunk) if t.normalizer else chunk
+        return [word for word, _ in t.pre_tokenizer.pre_tokenize_str(text)]
+
     def _encode(self, chunk: str) -> list[int]:
         """The ids of one chunk: the library's own steps without the bookkeeping of a full encoding."""
-        if chunk in self._special:
+        if ONE_WORD.fullmatch(chunk):
+            words = [chunk.translate(self._spelling)]  # letters are spelled one by one
+        elif chunk in self._special:
             return [self._special[chunk]]
-        t = self._tokenizer
-        text = t.normalizer.normalize_str(chunk) if t.normalizer else chunk
-        return [token.id for word, _ in t.pre_tokenizer.pre_tokenize_str(text) for token in t.model.tokenize(word)]
+        else:
+            words = self._words(chunk)
+        return [token.id for word in words for token in self._tokenizer.model.tokenize(word)]
 
     def chunks(self, text: str) -> list[str]:
         """The text cut where no token can cross; joined, the chunks give the text again."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoptrace.llm.tables import documents, written
+from hoptrace.operators.common import bounded_broadcast
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -112,7 +113,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     stats = written(add_statistics(docs.select("doc_id", "text", "lang")).select(
         "doc_id", stratum().alias("stratum"), "stats", base_failed().alias("base_failed"), junk_score().alias("junk")), "text-statistics")
-    cutoffs = fit_cutoffs(stats, labels)
+    cutoffs = bounded_broadcast(written(fit_cutoffs(stats, labels), "cutoffs"))
     return stats.join(cutoffs, "stratum", "left").select("doc_id", "stats.*", "base_failed", kept().alias("kept"), "junk", "cutoff")
 
 
@@ -120,7 +121,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` that the rules keep; see :func:`judge_documents`."""
     scored = (add_statistics(docs).withColumn("stratum", stratum()).withColumn("base_failed", base_failed())
               .withColumn("junk", junk_score()))
-    cutoffs = written(fit_cutoffs(scored.select("doc_id", "stratum", "junk"), labels), "cutoffs")
+    cutoffs = bounded_broadcast(written(fit_cutoffs(scored.select("doc_id", "stratum", "junk"), labels), "cutoffs"))
     return scored.join(cutoffs, "stratum", "left").filter(kept()).select(*docs.columns)
 
 
