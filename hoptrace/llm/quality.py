@@ -119,10 +119,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` that the rules keep; see :func:`judge_documents`."""
-    scored = (add_statistics(docs).withColumn("stratum", stratum()).withColumn("base_failed", base_failed())
-              .withColumn("junk", junk_score()))
-    cutoffs = bounded_broadcast(written(fit_cutoffs(scored.select("doc_id", "stratum", "junk"), labels), "cutoffs"))
-    return scored.join(cutoffs, "stratum", "left").filter(kept()).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "lang")]
+    rest = F.struct(*others) if others else F.lit("")
+    # Written once: the fit and the filter read the scores, and the filter can't be moved into their expressions.
+    scored = written(add_statistics(docs.select("doc_id", "text", "lang", rest.alias("rest"))).select(
+        "doc_id", "text", "lang", "rest", "stats", stratum().alias("stratum"), base_failed().alias("base_failed"), junk_score().alias("junk")), "scored")
+    cutoffs = bounded_broadcast(written(fit_cutoffs(scored, labels), "cutoffs"))
+    left = scored.join(cutoffs, "stratum", "left").filter(kept())
+    return left.select(*[F.col(f"rest.{c}" if c in others else c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
