@@ -70,8 +70,9 @@ def stratum() -> Column:
     return F.coalesce("lang", F.lit(""))
 
 
-def binomial_tail(n: str, k: str, rate: float) -> Column:
+def binomial_tail(n: str, k: str, false_rate: float) -> Column:
     """Exact P(X <= k) of a binomial with ``n`` trials, summed as logarithms; 1 where ``k`` exceeds the mean."""
+    rate = f"{false_rate}D"  # a plain literal would be a decimal and round the quotient
     term = f"(a.term + ln({n} - i + 1) - ln(i) + ln({rate} / (1 - {rate})))"
     return F.expr(f"""CASE WHEN {k} > {n} * {rate} THEN 1.0D ELSE exp(aggregate(
         CASE WHEN {k} > 0 THEN sequence(1L, {k}) ELSE array() END,

@@ -46,17 +46,20 @@ def labelled_samples(docs: DataFrame, most_docs: int = 20_000) -> DataFrame:
 
 
 def train_ratio(samples: DataFrame) -> np.ndarray:
-    """Per pair of characters, log P(second | first) under random minus ordinary, with one added to every count.
+    """Per pair of characters, log P(second | first) under random minus ordinary.
 
-    The counts that reach the driver are bounded by the alphabet, not by the
-    samples. Characters outside the alphabet are ignored; without samples the
-    ratio is 0 everywhere.
+    After a first character seldom seen, P leans on how common the second one
+    is by itself. The counts that reach the driver are bounded by the alphabet,
+    not by the samples. Characters outside the alphabet are ignored; without
+    samples the ratio is 0 everywhere.
     """
     pair = F.expr("explode(transform(sequence(1, greatest(length(sample) - 1, 1)), i -> substring(sample, i, 2)))")
     counts = samples.select("random", pair.alias("pair")).groupBy("random", "pair").count()
-    seen = np.ones((2, len(ALPHABET), len(ALPHABET)))
+    seen = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for row in counts.filter("pair RLIKE '^[A-Za-z0-9+/_-]{2}$'").collect():
         seen[int(row["random"]), ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] += row["count"]
+    common = seen.sum(axis=1, keepdims=True) + 1
+    seen += len(ALPHABET) * common / common.sum(axis=2, keepdims=True)
     chance = np.log(seen / seen.sum(axis=2, keepdims=True))
     return chance[1] - chance[0]
 

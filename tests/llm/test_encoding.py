@@ -59,6 +59,17 @@ def test_damaged_record_is_noticed():
         list(token_files.records(bytes(data)))
 
 
+def fewest_sequences(histogram, room):
+    """No packing needs fewer: items over half the room never share a sequence, smaller ones fill what those leave."""
+    bounds = []
+    for least in range(room // 2 + 1):
+        alone = sum(n for k, n in histogram.items() if k > room - least)
+        large = [(k, n) for k, n in histogram.items() if room / 2 < k <= room - least]
+        small = sum(k * n for k, n in histogram.items() if least <= k <= room / 2)
+        bounds.append(alone + sum(n for _, n in large) + max(0, -(-(small - sum((room - k) * n for k, n in large)) // room)))
+    return max(bounds)
+
+
 def test_patterns_place_every_item():
     draw = np.random.default_rng(0)
     histogram = {int(k): int(n) for k, n in zip(range(1, 129), draw.integers(0, 400, 128), strict=True) if n}
@@ -69,7 +80,7 @@ def test_patterns_place_every_item():
         for rank in range(last - first):
             used[sequence + rank // per] = used.get(sequence + rank // per, 0) + size
     assert placed == histogram and max(used.values()) <= 128
-    assert len(used) <= 1.01 * sum(k * n for k, n in histogram.items()) / 128 + 2
+    assert len(used) <= 1.005 * fewest_sequences(histogram, 128)
 
 
 def test_packing_keeps_every_id(spark, vocabularies, odd_docs, no_docs):
