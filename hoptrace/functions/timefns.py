@@ -24,8 +24,8 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_to_us(epoch: Column | str) -> Column:
-    """Float epoch seconds to integer microseconds, rounded half up."""
-    return F.round(_col(epoch) * F.lit(MICROS_PER_SECOND)).cast("long")
+    """Float epoch seconds to integer microseconds, rounded half up; NaN and infinities give NULL."""
+    return F.round(_col(epoch) * F.lit(MICROS_PER_SECOND)).try_cast("long")
 
 
 def us_to_ts(us: Column | str) -> Column:
@@ -101,7 +101,7 @@ def parse_payload_time_us(text: Column | str) -> Column:
 
 def from_date_hour(day: Column | str, hour_text: Column | str) -> Column:
     """Date plus a 1-based hour column; hour 1 is midnight. Rounded half to even; non-numeric gives NULL."""
-    hour = F.bround((_col(hour_text)).try_cast("double"), 0).cast("long")
+    hour = F.bround((_col(hour_text)).try_cast("double"), 0).try_cast("long")
     return F.when(hour.isNotNull(), F.timestamp_add("HOUR", hour - 1, _col(day).cast("timestamp")))
 
 

@@ -44,13 +44,17 @@ def capture_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments straight from capture frames of all probes, skipping the record store.
 
     The ping's flow is its ICMP identifier (the pinger's id, the same at
-    every probe); sightings are labelled and segmented exactly like stored
-    records.
+    every probe). Devices may share an identifier, so traces are told apart by
+    the send time in the payload too. Sightings are labelled and segmented
+    exactly like stored records.
     """
     ctx = context(spark, data_dir)
     t = ctx.tables
+    # The identifier takes the low 16 bits; 46 bits of the send time repeat after two years only.
+    sent = F.coalesce("payload_us", F.lit(0)).cast("long").bitwiseAND(F.lit(2**46 - 1))
     records = cap.icmp_records(t.frames, t.endpoints, t.devices).select(
-        "probe", "src", "dst", F.col("icmp_id").cast("long").alias("flow"), "sequence", "epoch"
+        "probe", "src", "dst", F.shiftleft(sent, 16).bitwiseOR(F.col("icmp_id").cast("long")).alias("flow"), "sequence", "epoch"
     )
     traced = assign_traces(labelled_sightings(records, t.path_steps, ctx.roles))
-    return seg.segment_latency(traced, ctx.topology, t.devices, ctx.offsets)
+    segments = seg.segment_latency(traced, ctx.topology, t.devices, ctx.offsets)
+    return segments.withColumn("flow", F.col("flow").bitwiseAND(F.lit(2**16 - 1)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -29,7 +28,7 @@ class Context:
 
     @property
     def topology(self) -> Topology:
-        return _topology(self.spark, self.data_dir, _stamp(self.data_dir, "path_steps"))
+        return _topology(self.spark, self.data_dir, _stamp(self.spark, self.data_dir, "path_steps"))
 
     @property
     def records(self) -> DataFrame:
@@ -38,7 +37,7 @@ class Context:
     @property
     def roles(self) -> DataFrame:
         """Address roles, written once per session and table version (every labelling job joins them twice)."""
-        stamp = (_stamp(self.data_dir, "endpoints"), _stamp(self.data_dir, "devices"))
+        stamp = (_stamp(self.spark, self.data_dir, "endpoints"), _stamp(self.spark, self.data_dir, "devices"))
         return _roles(self.spark, self.data_dir, stamp)
 
     @property
@@ -70,14 +69,19 @@ class Context:
         return assign_traces(recs.withColumn("t", epoch_to_us("epoch")))
 
 
-def _stamp(data_dir: str, name: str) -> tuple:
-    """Modification time and size of a stored table, so a cached reading notices a rewrite."""
-    path = table_path(data_dir, name)
-    try:
-        files = [os.path.join(r, f) for r, _, fs in os.walk(path) for f in fs] if os.path.isdir(path) else [path]
-        return tuple(sorted((f, os.stat(f).st_mtime_ns, os.stat(f).st_size) for f in files))
-    except OSError:
-        return ()
+def _stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Path, modification time and size of a stored table's files, so a cached reading notices a rewrite.
+
+    Files are listed by the file system that Spark reads them from, whatever
+    store that is; a folder that can't be listed is an error, not a version.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getModificationTime(), file.getLen()))
+    return tuple(sorted(found))
 
 
 @lru_cache(maxsize=64)
@@ -103,7 +107,7 @@ def written_once(ctx: Context, what: str, inputs: list[str], build) -> DataFrame
     file gives a new key, so the table is recomputed.
     """
     key = (what, ctx.spark.sparkContext.applicationId, ctx.data_dir,
-           tuple(_stamp(ctx.data_dir, name) for name in inputs))
+           tuple(_stamp(ctx.spark, ctx.data_dir, name) for name in inputs))
     if key not in _WRITTEN:
         for old in [k for k in _WRITTEN if k[0] == what]:
             del _WRITTEN[old]

@@ -195,10 +195,11 @@ def hourly_record_counts(spark: SparkSession, data_dir: str, zone: str = LOCAL_Z
 
 
 def device_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's settings object as (key, value) rows; values as text."""
+    """Each device's settings object as (key, value) rows; values as text, a JSON null as ``null``."""
     devices = context(spark, data_dir).tables.devices
     parsed = F.from_json("attrs", T.MapType(T.StringType(), T.StringType()))
-    return devices.select("device_id", F.explode(parsed).alias("key", "value"))
+    members = devices.select("device_id", F.explode(parsed).alias("key", "value"))
+    return members.withColumn("value", F.coalesce("value", F.lit("null")))
 
 
 def label_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Captured frames to packet records.
 
 Frames are read from the capture table (one row per frame, bytes possibly cut
-at the snap length). Layers are decoded with column expressions so the work
-stays in the JVM and runs in parallel over the frame table:
+at the snap length). Layers are decoded with numpy over Arrow batches, in
+parallel over the frame table (see ``framing``):
 
 * link: Ethernet (type at bytes 12-13, 14-byte header) or Linux cooked
   capture (type at 14-15, 16-byte header); type 0x0800 is IPv4;

@@ -23,6 +23,7 @@ lead, so no on-time row is ever dropped as late by the watermark.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,14 +122,16 @@ def current_offsets(log: DataFrame) -> DataFrame:
 
 
 def run_upserts(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                processing_time: str = "5 seconds") -> StreamingQuery:
-    """Start an update-mode aggregate whose changed rows land in ``path/batch_id=<n>`` per micro-batch.
+                processing_time: str = "5 seconds", finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Start a query whose new or changed rows land in ``path/batch_id=<n>`` per micro-batch.
 
     A replayed batch rewrites its own folder, so the log holds each batch
     once; ``latest_rows`` reads the current value of every key from it.
+    ``finish`` is applied to each micro-batch before it is written; tables that
+    it reads are read anew each time.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        (finish(batch) if finish else batch).write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -169,7 +172,8 @@ def start_segmentation_streams(spark, records_dir: str, data_dir: str, root: str
     """Start the segmentation chain on a folder of arriving probe-record files.
 
     ``records_dir`` receives Parquet files of probe records; the path,
-    endpoints, devices and clock lines are read from ``data_dir``. Tables and
+    endpoints, devices and clock lines are read from ``data_dir``; the clock
+    lines anew for every batch of traces, so later samples count. Tables and
     checkpoints go below ``root`` (see ``paths``). Returns the running
     queries: late-record quarantine, traces, segments and incomplete-trace
     quarantine; each can be stopped and restarted from its checkpoint.
@@ -193,12 +197,16 @@ def start_segmentation_streams(spark, records_dir: str, data_dir: str, root: str
         run(trace_stream(records, path_steps, roles, topo), p["traces"], p["traces_checkpoint"],
             available_now=False, processing_time=trigger),
     ]
-    hours = hourly_offsets(parse_clock_offsets(read_table(spark, data_dir, "clock_lines")), devices)
+
+    def finished(traces: DataFrame) -> DataFrame:
+        lines = read_table(traces.sparkSession, data_dir, "clock_lines")
+        return segments_from_traces(traces, hourly_offsets(parse_clock_offsets(lines), devices), devices, topo)
+
     trace_schema = trace_stream(spark.read.schema(schema).parquet(records_dir).withColumn(
         "written_at", F.col("written_at").cast("timestamp")), path_steps, roles, topo).schema
     traces = spark.readStream.schema(trace_schema).parquet(p["traces"])
-    queries.append(run(segments_from_traces(traces, hours, devices, topo), p["segments"], p["segments_checkpoint"],
-                       available_now=False, processing_time=trigger))
+    queries.append(run_upserts(traces, p["segments"], p["segments_checkpoint"], available_now=False,
+                               processing_time=trigger, finish=finished))
     queries.append(run(incomplete_traces(traces, topo), p["quarantine_incomplete"],
                        p["quarantine_incomplete_checkpoint"], available_now=False, processing_time=trigger))
     return queries

@@ -41,17 +41,21 @@ def trace(start_us: int, flow: int = 7, seq: int = 725, skip: tuple = (), extra:
     return rows + (extra or [])
 
 
-def write_tables(spark, records: list, clock_lines: list | None = None, host: str = "ue-test.invalid") -> str:
-    """A data folder with the given probe records and clock lines and the fixed path, endpoints and device."""
+def write_tables(spark, records: list, clock_lines: list | None = None, host: str = "ue-test.invalid",
+                 more_devices: tuple = (), frames: list | None = None) -> str:
+    """A data folder with the given rows and the fixed path, endpoints and first device."""
     folder = tempfile.mkdtemp(prefix="hoptrace-test-", dir="/tmp")
     endpoints = [(ENB, "ENB", "n"), (S1, "S1", "n"), (SG1, "SG1", "n"), (EPC, "EPC", "n"), (CLOUDLET, "CLOUDLET", "n")]
-    devices = [(1, "001", host, UE, "LINUX", "lab", None, dt.datetime(2023, 1, 1))]
+    devices = [(1, "001", host, UE, "LINUX", "lab", None, dt.datetime(2023, 1, 1)), *more_devices]
     tables = {
         "probe_records": records,
         "path_steps": PATH,
         "endpoints": endpoints,
         "devices": devices,
         "clock_lines": clock_lines or [],
+        "frames": frames or [],
+        "probe_rtts": [],
+        "ping_lines": [],
     }
     for name, rows in tables.items():
         schema = SCHEMAS[name]

@@ -7,6 +7,7 @@ import datetime as dt
 import builders as b
 
 from hoptrace.plans import segmentation
+from hoptrace.sources.tables import SCHEMAS
 
 
 def _clock_rows(start_us: int, offsets: list[tuple[int, str]]) -> list:
@@ -89,3 +90,14 @@ def test_offset_scopes(spark):
     assert by_scope["range"] == [(2000.0, 18000.0), (2000.0, 18000.0)]
     assert by_scope["global"] == by_scope["range"]
     assert by_scope["bucket"] == [(2000.0, 18000.0), (2000.0, 18000.0)]
+
+
+def test_new_records_count_at_once_and_a_bad_capture_time_spoils_only_its_row(spark):
+    folder = b.write_tables(spark, b.trace(b.BASE_US))
+    url = f"file://{folder}"
+    assert segmentation.segment_latency(spark, url).count() == 1
+    bad = list(b.record(1, b.BASE_US, seq=727))
+    bad[4] = float("nan")
+    more = spark.createDataFrame([*b.trace(b.BASE_US + 10_000_000, seq=726), tuple(bad)], SCHEMAS["probe_records"])
+    more.write.mode("append").parquet(f"{url}/probe_records.parquet")
+    assert segmentation.segment_latency(spark, url).count() == 2

@@ -13,6 +13,7 @@ from hoptrace.functions.keys import sequence_key, sequence_number
 from hoptrace.functions.timefns import parse_capture_text_us
 from hoptrace.functions.units import duration_us
 from hoptrace.operators.sessions import assign_traces
+from hoptrace.plans import captures, diagnostics
 from hoptrace.plans.experiments import device_rtts
 from hoptrace.sources.captures import icmp_sightings, tcp_records
 from hoptrace.sources.clocklogs import parse_clock_offsets
@@ -148,6 +149,31 @@ def test_capture_decoding_plain_tunnelled_truncated_and_tcp(spark):
     assert (t["seqnum"], t["acknum"], t["timestamp"]) == (4000000000, 7.0, 3030957797)
 
 
+def test_devices_that_share_an_identifier_get_their_own_traces_from_captures(spark):
+    # Made-up captures: two devices ping with the same identifier and sequence, one second apart.
+    frames = []
+    for device, start in ((b.UE, b.BASE_US), ("10.0.0.3", b.BASE_US + 1_000_000)):
+        for step, after in enumerate(b.GOLDEN_OFFSETS_US):
+            src, dst = (device if a == b.UE else a for a in b.LINKS[step])
+            packet = bytes(12) + b"\x08\x00" + _ipv4(src, dst, 1, _icmp(8 if step < 4 else 0, 77, 725, *divmod(start, 1_000_000)))
+            frames.append((b.PROBE_OF[step], "made-up.pcap", len(frames), start + after, 1, len(packet), packet))
+    second = (2, "002", "other.invalid", "10.0.0.3", "LINUX", "lab", '{"a": null, "b": {"c": 1}, "d": "x"}', None)
+    folder = b.write_tables(spark, [], more_devices=(second,), frames=frames)
+    rows = captures.capture_to_segments(spark, folder).collect()
+    assert sorted((r["flow"], r["ue_addr"], r["start"], r["rtt"]) for r in rows) == [
+        (77, b.UE, b.BASE_US, 33000), (77, "10.0.0.3", b.BASE_US + 1_000_000, 33000)]
+    attributes = {r["key"]: r["value"] for r in diagnostics.device_attributes(spark, folder).collect()}
+    assert attributes == {"a": "null", "b": '{"c":1}', "d": "x"}
+
+
+def test_hours_that_are_no_number_give_no_stamp(spark):
+    from hoptrace.functions.timefns import from_date_hour
+
+    hours = spark.createDataFrame([("NaN",), ("x",), ("2",)], "h string")
+    stamps = [r[0] for r in hours.select(from_date_hour(F.lit("2023-03-02").cast("date"), "h")).collect()]
+    assert stamps == [None, None, dt.datetime(2023, 3, 2, 1)]
+
+
 def test_unknown_links_are_leg_unknown(spark):
     folder = b.write_tables(spark, b.trace(b.BASE_US) + [
         ("magma", "10.9.9.9", b.CLOUDLET, "0", b.BASE_US / 1e6, 0, "1/256", "", None, None, 7, dt.datetime(2023, 3, 2))

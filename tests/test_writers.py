@@ -105,3 +105,15 @@ def test_offset_rtt_and_capture_writers_are_idempotent(spark, sf0001):
     frames = spark.read.parquet(os.path.join(sf0001, "frames.parquet"))
     assert s.agg({"frames": "sum"}).first()[0] == frames.count()
     assert s.agg({"undecodable": "sum"}).first()[0] > 0
+
+
+def test_exports_have_a_folder_per_measurement_and_snapshots_keep_types(spark):
+    folder = b.write_tables(spark, b.trace(b.BASE_US))
+    out, copies = _fresh("export"), _fresh("snapshot")
+    counts = {r["measurement"]: r["rows"] for r in storage.export_measurements_csv(spark, folder, out, "2023-03-02").collect()}
+    assert counts == {"records_ue": 2, "records_magma": 4, "records_cloudlet": 2}
+    assert set(os.listdir(f"{out}/2023-03-02")) == set(counts)
+    assert spark.read.option("header", True).csv(f"{out}/2023-03-02/records_magma").count() == 4
+    assert {r["rows"] for r in storage.snapshot_tables(spark, folder, copies, "2023-03-02").collect()} == {0, 1, 5, 8}
+    source, copy = (spark.read.parquet(f"{p}") for p in (f"{folder}/probe_records.parquet", f"{copies}/2023-03-02/probe_records"))
+    assert source.schema == copy.schema and copy.exceptAll(source).isEmpty()
