@@ -32,13 +32,15 @@ CODE[[ord(c) for c in ALPHABET]] = range(len(ALPHABET))
 Span = tuple[int, int, str]
 
 
-def labelled_samples(docs: DataFrame, most_docs: int = 20_000) -> DataFrame:
-    """Strings for training (sample, random), drawn from at most ``most_docs`` documents spread over the table by hash.
+def labelled_samples(docs: DataFrame, n_docs: int = 20_000) -> DataFrame:
+    """Strings for training (sample, random) from about ``n_docs`` documents, or all if there are fewer, chosen by hash.
 
     Ordinary strings are the documents' words; random ones are digests of the
     documents in the usual encodings, random by construction.
     """
-    chosen = docs.select("text").filter("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(most_docs)
+    # The id is hashed too, so that a large group of copies isn't chosen as a whole.
+    share = min(1.0, n_docs / max(docs.count(), 1))
+    chosen = docs.filter("text IS NOT NULL").filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) < int(share * 2**30)).select("text")
     words = chosen.select(F.explode(F.split("text", r"[^A-Za-z0-9+/_-]+")).alias("sample")).filter("sample RLIKE '^[A-Za-z_-]{4,}$'")
     digest = F.sha2("text", 256)
     encoded = F.array(digest, F.upper(F.md5("text")), F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(F.sha1("text"))), "+/=", "-_"))
