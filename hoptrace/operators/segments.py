@@ -14,22 +14,23 @@ from pyspark.sql import functions as F
 
 from hoptrace.operators.common import bounded_broadcast, materialize
 from hoptrace.operators.quantiles import exact_quantiles
+from hoptrace.operators.sessions import aggregate_traces
 from hoptrace.operators.topology import Topology
 
 TRACE_KEY = ["flow", "sequence", "trace_start"]
 
 
-def trace_step_times(traced: DataFrame, topo: Topology) -> DataFrame:
-    """One row per trace: earliest time of each step (``s<k>``), the device address and the probes seen.
+def trace_step_times(sightings: DataFrame, topo: Topology, *more: Column) -> DataFrame:
+    """One row per trace of labelled ``sightings``: earliest time of each step (``s<k>``), device address, probes seen.
 
-    ``traced`` holds labelled sightings with a ``trace_start``. The device
-    address is the source of the earliest first-step sighting.
+    The device address is the source of the earliest first-step sighting;
+    ``more`` are further aggregates.
     """
     first = topo.first.step
     aggs = [F.min(F.when(F.col("step") == s, F.col("t"))).alias(topo.step_column(s)) for s in topo.step_ids]
     aggs.append(F.min(F.when(F.col("step") == first, F.struct("t", "src"))).getField("src").alias("ue_addr"))
     aggs.append(F.array_sort(F.collect_set("probe")).alias("probes_seen"))
-    return traced.groupBy(*TRACE_KEY).agg(*aggs)
+    return aggregate_traces(sightings, [*aggs, *more])
 
 
 def is_complete(topo: Topology) -> Column:
@@ -115,9 +116,9 @@ def segment_columns(topo: Topology) -> list[str]:
             + [f"{s.leg}_adjust" for s in topo.adjusted])
 
 
-def segment_latency(traced: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame) -> DataFrame:
+def segment_latency(sightings: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame) -> DataFrame:
     """Wide segment rows with range-scoped clock offset and adjusted legs."""
-    return segments_from_step_times(trace_step_times(traced, topo), topo, devices, offsets)
+    return segments_from_step_times(trace_step_times(sightings, topo), topo, devices, offsets)
 
 
 def segments_from_step_times(step_times: DataFrame, topo: Topology, devices: DataFrame, offsets: DataFrame,
@@ -195,8 +196,8 @@ def step_deltas(step_times: DataFrame, topo: Topology) -> DataFrame:
     return step_times.select(*TRACE_KEY, F.inline(present)).withColumn("delta", F.col("t") - F.col("prev_t"))
 
 
-def step_time_matrix(traced: DataFrame, topo: Topology) -> DataFrame:
+def step_time_matrix(sightings: DataFrame, topo: Topology) -> DataFrame:
     """Trace × step table of the mean sighting time (repeats included), as DOUBLE µs."""
     aggs = [F.avg(F.when(F.col("step") == s, F.col("t"))).alias(topo.step_column(s)) for s in topo.step_ids]
-    return traced.groupBy(*TRACE_KEY).agg(*aggs)
+    return aggregate_traces(sightings, aggs)
 

@@ -21,13 +21,16 @@ that recurs all day is spread over many tasks. Only one summary row per
 
 The result depends only on the times, never on arrival order; equal times
 always share a trace.
+
+Jobs that need one row per trace, not a trace per row, group by session window
+instead (``aggregate_traces``): one shuffle and no written copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptrace.functions.timefns import MICROS_PER_HOUR
@@ -37,6 +40,19 @@ TRACE_GAP_US = 5_000_000
 BUCKET_US = MICROS_PER_HOUR
 
 
+def aggregate_traces(
+    df: DataFrame,
+    aggs: Sequence[Column],
+    keys: Sequence[str] = ("flow", "sequence"),
+    t: str = "t",
+    gap_us: int = TRACE_GAP_US,
+    out: str = "trace_start",
+) -> DataFrame:
+    """One row per trace of ``df``: ``keys``, ``out`` and ``aggs``; the traces are those of ``assign_traces``."""
+    session = F.session_window(F.timestamp_micros(t), f"{gap_us} microseconds")
+    return df.where(F.col(t).isNotNull()).groupBy(*keys, session).agg(F.min(t).alias(out), *aggs).drop("session_window")
+
+
 def assign_traces(
     df: DataFrame,
     keys: Sequence[str] = ("flow", "sequence"),

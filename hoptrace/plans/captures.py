@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hoptrace.operators import segments as seg
 from hoptrace.operators.common import materialize
 from hoptrace.operators.labeling import labelled_sightings
-from hoptrace.operators.sessions import assign_traces
 from hoptrace.plans.context import context
 from hoptrace.sources import captures as cap
 
@@ -55,6 +54,6 @@ def capture_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     records = cap.icmp_records(t.frames, t.endpoints, t.devices).select(
         "probe", "src", "dst", F.shiftleft(sent, 16).bitwiseOR(F.col("icmp_id").cast("long")).alias("flow"), "sequence", "epoch"
     )
-    traced = assign_traces(labelled_sightings(records, t.path_steps, ctx.roles))
-    segments = seg.segment_latency(traced, ctx.topology, t.devices, ctx.offsets)
+    sightings = labelled_sightings(records, t.path_steps, ctx.roles)
+    segments = seg.segment_latency(sightings, ctx.topology, t.devices, ctx.offsets)
     return segments.withColumn("flow", F.col("flow").bitwiseAND(F.lit(2**16 - 1)))

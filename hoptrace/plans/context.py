@@ -54,19 +54,13 @@ class Context:
         """Labelled sightings with their trace_start (traces formed from labelled rows only)."""
         return assign_traces(self.sightings(records))
 
-    def all_traced(self) -> DataFrame:
-        """Every stored record with t (µs) and trace_start, traces formed from all rows of a key.
+    def timed_records(self, *columns: str) -> DataFrame:
+        """Flow, sequence, capture time t (µs) and ``columns`` of every stored record."""
+        return self.records.select("flow", "sequence", epoch_to_us("epoch").alias("t"), *columns)
 
-        Written once per session and input version: the coverage, lag,
-        timeline and sighting reports all start from it.
-        """
-        return written_once(self, "all_traced", ["probe_records"],
-                            lambda: assign_traces(self.records.withColumn("t", epoch_to_us("epoch"))))
-
-    def traced_records(self, records: DataFrame | None = None) -> DataFrame:
-        """All probe records with t (µs) and trace_start (traces formed from every row of a key)."""
-        recs = self.records if records is None else records
-        return assign_traces(recs.withColumn("t", epoch_to_us("epoch")))
+    def traced_records(self, *columns: str) -> DataFrame:
+        """``timed_records`` with their trace_start, traces formed from all rows of a key."""
+        return assign_traces(self.timed_records(*columns))
 
 
 def _stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:

@@ -13,7 +13,7 @@ from hoptrace.functions.timefns import epoch_to_us, format_local, local_hour, pa
 from hoptrace.operators.quantiles import exact_quantiles
 from hoptrace.operators.labeling import address_names, label_steps, name_endpoints
 from hoptrace.operators.labeling import label_by_rules as _label_by_rules
-from hoptrace.operators.sessions import assign_traces
+from hoptrace.operators.sessions import aggregate_traces, assign_traces
 from hoptrace.operators.sightings import near_predecessor
 from hoptrace.plans.context import context
 from hoptrace.sources.tables import PROBE_RECORD_COLUMNS
@@ -68,29 +68,25 @@ def named_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_endpoints(recs, names).select("probe", "flow", "sequence", "epoch", "src", "dst", "src_name", "dst_name")
 
 
-def _all_traced(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return context(spark, data_dir).all_traced().select(*columns, "t", "trace_start")
-
-
 def probe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace: the sorted set of probes that saw it and their number."""
-    traced = _all_traced(spark, data_dir, ["flow", "sequence", "epoch", "probe"])
-    return traced.groupBy(*TRACE_KEY).agg(F.array_sort(F.collect_set("probe")).alias("probes")).withColumn(
+    records = context(spark, data_dir).timed_records("probe")
+    return aggregate_traces(records, [F.array_sort(F.collect_set("probe")).alias("probes")]).withColumn(
         "n_probes", F.size("probes").cast("int")
     )
 
 
 def probe_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace: first core sighting minus first device sighting, and minus first radio-side sighting."""
-    traced = _all_traced(spark, data_dir, ["flow", "sequence", "epoch", "probe"])
+    records = context(spark, data_dir).timed_records("probe")
 
     def first_at(p: str):
         return F.min(F.when(F.col("probe") == p, F.col("t")))
 
-    return traced.groupBy(*TRACE_KEY).agg(
+    return aggregate_traces(records, [
         (first_at("magma") - first_at("ue")).alias("magma_minus_ue_us"),
         (first_at("magma") - first_at("xran")).alias("magma_minus_xran_us"),
-    )
+    ])
 
 
 PROBES = ["ue", "magma", "cloudlet", "xran"]
@@ -98,15 +94,13 @@ PROBES = ["ue", "magma", "cloudlet", "xran"]
 
 def probe_sightings_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace: first sighting time at each probe, side by side."""
-    traced = _all_traced(spark, data_dir, ["flow", "sequence", "epoch", "probe"])
-    return traced.groupBy(*TRACE_KEY).agg(
-        *[F.min(F.when(F.col("probe") == p, F.col("t"))).alias(f"{p}_t") for p in PROBES]
-    )
+    records = context(spark, data_dir).timed_records("probe")
+    return aggregate_traces(records, [F.min(F.when(F.col("probe") == p, F.col("t"))).alias(f"{p}_t") for p in PROBES])
 
 
 def trace_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-ordered sightings of every trace seen by both the device and the edge probe."""
-    traced = _all_traced(spark, data_dir, ["flow", "sequence", "epoch", "probe", "src", "dst"])
+    traced = context(spark, data_dir).traced_records("probe", "src", "dst")
     both = traced.groupBy(*TRACE_KEY).agg(
         F.max(F.col("probe") == "ue").alias("_ue"), F.max(F.col("probe") == "cloudlet").alias("_edge")
     ).where(F.col("_ue") & F.col("_edge")).select(*TRACE_KEY)
@@ -223,8 +217,8 @@ LINK_TRACE = ["probe", "src", "dst", "flow", "sequence", "trace_start"]
 
 def first_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per packet and probe link, the report stored first (later repeats dropped)."""
-    ctx = context(spark, data_dir)
-    traced = ctx.all_traced()
+    others = [c for c in PROBE_RECORD_COLUMNS if c not in ("flow", "sequence")]
+    traced = context(spark, data_dir).traced_records(*others)
     row = F.struct(*PROBE_RECORD_COLUMNS)
     order = F.struct("written_at", "epoch", "htime", "data_time")
     return traced.groupBy(*LINK_TRACE).agg(F.min_by(row, order).alias("_r")).select(
@@ -234,7 +228,7 @@ def first_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per packet and probe link: latest capture and store time and the number of reports."""
-    traced = context(spark, data_dir).all_traced()
+    traced = context(spark, data_dir).traced_records("probe", "src", "dst", "epoch", "written_at")
     return traced.groupBy(*LINK_TRACE).agg(
         F.max("epoch").alias("max_epoch"), F.max("written_at").alias("max_written_at"),
         F.count(F.lit(1)).alias("reports"),

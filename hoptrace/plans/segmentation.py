@@ -2,8 +2,8 @@
 
 Each function takes a session and a folder of tables and returns a lazy
 DataFrame; nothing is collected. The plan is: scan probe records (only the
-columns needed), label with a broadcast role and step table, assign traces by
-(key, hour bucket) windows, then one aggregation per trace.
+columns needed), label with a broadcast role and step table, then one
+aggregation per key and session window.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptrace.operators import segments as seg
+from hoptrace.operators.common import materialize
 from hoptrace.operators.labeling import label_steps as _label_steps
 from hoptrace.operators.labeling import labelled_sightings
-from hoptrace.operators.sessions import assign_traces
+from hoptrace.operators.sessions import aggregate_traces
 from hoptrace.plans.context import context, written_before, written_once
 
 STORED_CUTOFF = "2026-03-09 00:00:00"
@@ -43,13 +44,13 @@ def _once(ctx, what: str, build) -> DataFrame:
 
 def step_times_of(ctx) -> DataFrame:
     """Per trace of all stored records: earliest time per step, device address, probes seen."""
-    return _once(ctx, "step_times", lambda: seg.trace_step_times(ctx.traced_sightings(), ctx.topology))
+    return _once(ctx, "step_times", lambda: seg.trace_step_times(ctx.sightings(), ctx.topology))
 
 
 def segments_of(ctx, records: DataFrame | None = None) -> DataFrame:
     """Segment rows of ``records`` (default: all stored records, computed once per session and input version)."""
     if records is not None:
-        return seg.segment_latency(ctx.traced_sightings(records), ctx.topology, ctx.tables.devices, ctx.offsets)
+        return seg.segment_latency(ctx.sightings(records), ctx.topology, ctx.tables.devices, ctx.offsets)
     return _once(ctx, "segments", lambda: seg.segments_from_step_times(
         step_times_of(ctx), ctx.topology, ctx.tables.devices, ctx.offsets, written=True))
 
@@ -68,17 +69,15 @@ def segment_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trace (from all rows of a key): records, distinct labelled steps, probes, completeness."""
     ctx = context(spark, data_dir)
-    traced = ctx.all_traced().select("probe", "src", "dst", "flow", "sequence", "trace_start")
-    labelled = _label_steps(traced, ctx.tables.path_steps, ctx.roles)
+    labelled = _label_steps(ctx.timed_records("probe", "src", "dst"), ctx.tables.path_steps, ctx.roles)
     n_steps = len(ctx.topology.step_ids)
     return (
-        labelled.groupBy("flow", "sequence", "trace_start")
-        .agg(
+        aggregate_traces(labelled, [
             F.count(F.lit(1)).alias("records"),
             # Step and probe sets are bounded by the path, so one aggregation suffices.
             F.size(F.collect_set("step")).cast("int").alias("steps"),
             F.size(F.collect_set("probe")).cast("int").alias("probes"),
-        )
+        ])
         .withColumn("complete", F.col("steps") == n_steps)
     )
 
@@ -98,7 +97,7 @@ def step_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace × step table of mean sighting times, repeats included."""
     ctx = context(spark, data_dir)
-    return seg.step_time_matrix(ctx.traced_sightings(), ctx.topology)
+    return seg.step_time_matrix(ctx.sightings(), ctx.topology)
 
 
 def unstored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +117,9 @@ def paired_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ctx = context(spark, data_dir)
     topo = ctx.topology
-    traced = assign_traces(labelled_sightings(ctx.records, ctx.tables.path_steps, ctx.roles, extra=["written_at"]))
-    stored = (
-        traced.groupBy("flow", "sequence", "trace_start")
-        .agg(F.max("written_at").alias("_last"), F.min(F.when(F.col("step") == topo.first.step, F.col("t"))).alias("start"))
-        .where(F.col("_last") < F.lit(STORED_CUTOFF).cast("timestamp"))
-        .select("flow", "sequence", "start")
-    )
-    segments = seg.segment_latency(traced, topo, ctx.tables.devices, ctx.offsets)
+    sightings = labelled_sightings(ctx.records, ctx.tables.path_steps, ctx.roles, extra=["written_at"])
+    step_times = materialize(seg.trace_step_times(sightings, topo, F.max("written_at").alias("last_written")))
+    stored = step_times.where(F.col("last_written") < F.lit(STORED_CUTOFF).cast("timestamp")).select(
+        "flow", "sequence", F.col(topo.step_column(topo.first.step)).alias("start"))
+    segments = seg.segments_from_step_times(step_times, topo, ctx.tables.devices, ctx.offsets, written=True)
     return seg.segment_by_direction(segments, topo).join(stored, ["flow", "sequence", "start"], "left_semi")

@@ -82,7 +82,7 @@ def test_offset_scopes(spark):
     clock = _clock_rows(b.BASE_US, [(0, "+1000us"), (5, "+2.0ms"), (10, "+0.006s"), (7200, "+9ms")])
     folder = b.write_tables(spark, b.trace(b.BASE_US) + b.trace(second, seq=726), clock)
     ctx = context(spark, folder)
-    rows = segments.segment_rows(segments.trace_step_times(ctx.traced_sightings(), ctx.topology), ctx.topology)
+    rows = segments.segment_rows(segments.trace_step_times(ctx.sightings(), ctx.topology), ctx.topology)
     by_scope = {}
     for scope in ("range", "bucket", "global"):
         got = offsets.attach_offset(rows, ctx.tables.devices, ctx.offsets, ctx.topology, scope).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import struct
+from collections import Counter
 
 import builders as b
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hoptrace.functions.keys import sequence_key, sequence_number
 from hoptrace.functions.timefns import parse_capture_text_us
 from hoptrace.functions.units import duration_us
-from hoptrace.operators.sessions import assign_traces
+from hoptrace.operators.sessions import aggregate_traces, assign_traces
 from hoptrace.plans import captures, diagnostics
 from hoptrace.plans.experiments import device_rtts
 from hoptrace.sources.captures import icmp_sightings, tcp_records
@@ -47,6 +48,8 @@ def test_sessions_match_brute_force_across_bucket_borders(spark):
     # A small bucket (10) against a gap of 5 forces traces across many bucket borders.
     got = {(r["k"], r["t"]): r["trace_start"] for r in assign_traces(df, ["k"], "t", 5, 10).collect()}
     assert got == _brute_force_sessions(rows, 5)
+    grouped = aggregate_traces(df, [F.count("*").alias("n")], ["k"], "t", 5).collect()
+    assert {(r["k"], r["trace_start"]): r["n"] for r in grouped} == Counter((k, got[k, t]) for k, t in rows)
 
 
 def test_sessions_long_chain_spanning_many_buckets(spark):
