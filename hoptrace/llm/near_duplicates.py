@@ -4,7 +4,9 @@ Each document's set of word shingles gets 64 minima. Groups of four minima are
 bucket keys; of every minimum only the low four bits are kept, packed into four
 longs. Documents that share a bucket are compared with its most central
 document: first by counting equal low bits, corrected for chance, then on the
-full shingle sets. Confirmed links are joined into groups.
+full shingle sets. Confirmed links are joined into groups. What is left in a
+bucket outside its main group is then compared with all the rest of it, so
+that no link is missed for want of a common centre.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptrace.llm.components import connected_components
@@ -23,6 +25,7 @@ from hoptrace.llm.tables import arrow_rows, documents, texts, written
 N_MINIMA, BAND, BITS = 64, 4, 4
 FACTORS = np.random.default_rng(64).integers(0, 2**31, N_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+PIECE = 1000  # documents of a bucket that one row is compared with at a time
 BROADCAST_IDS = 2_000_000  # at most 16 MB of document ids are sent to every executor
 SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("buckets", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
@@ -73,35 +76,75 @@ def sign_documents(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, buckets array<long>, bits array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """The documents of every shared bucket: doc_id, bucket and n, the bucket's size."""
+    members = signed.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    return written(members.join(shared, "bucket").select("doc_id", "bucket", "n"), "buckets")
+
+
+def central_pairs(members: DataFrame) -> DataFrame:
     """Each document of a shared bucket with the bucket's most central one: a, b.
 
     Central is the document whose buckets are largest: the text that the others
     are variants of. A bucket of n documents gives n - 1 pairs.
     """
-    members = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = written(members.join(shared, "bucket"), "buckets")
     ranked = members.join(members.groupBy("doc_id").agg(F.sum("n").alias("central")), "doc_id")
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("central", "doc_id")).alias("centre"))
     pairs = members.join(centres, "bucket").select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
     return pairs.filter("a != b").distinct()
 
 
-def likely_pairs(pairs: DataFrame, signed: DataFrame, least_similarity: float) -> DataFrame:
-    """The pairs whose similarity, estimated from equal low bits, reaches ``least_similarity``.
+def looks_similar(least_similarity: float) -> Column:
+    """Whether the similarity of ``bits_a`` and ``bits_b``, estimated from equal low bits, reaches ``least_similarity``.
 
     Two different minima agree in their low bits by chance once in 2^4 cases;
     the estimate takes that out.
     """
-    bits = signed.select("doc_id", "bits")
-    both = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
     # A lane of four bits differs if any of its bits does; ones are gathered in its lowest bit and counted.
     lowest = int("0001" * 16, 2)
-    differing = F.expr(f"""aggregate(zip_with(bits_a, bits_b, (x, y) -> x ^ y), 0, (n, x) -> n + bit_count(
-        (x | shiftrightunsigned(x, 1) | shiftrightunsigned(x, 2) | shiftrightunsigned(x, 3)) & {lowest}L))""")
+    differing = F.lit(0)
+    for i in range(N_MINIMA * BITS // 64):
+        x = F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differing += F.bit_count(x.bitwiseAND(F.lit(lowest)))
     chance = 2.0**-BITS
-    return both.filter(((1 - differing / N_MINIMA) - chance) / (1 - chance) >= least_similarity).select("a", "b")
+    return ((1 - differing / N_MINIMA) - chance) / (1 - chance) >= least_similarity
+
+
+def likely_pairs(pairs: DataFrame, signed: DataFrame, least_similarity: float) -> DataFrame:
+    """The pairs that look similar enough by their low bits."""
+    bits = signed.select("doc_id", "bits")
+    both = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
+    return both.filter(looks_similar(least_similarity)).select("a", "b")
+
+
+def remaining_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, tried: DataFrame, least_similarity: float) -> DataFrame:
+    """Pairs of a shared bucket that look similar, are in different groups and not in ``tried``: a, b.
+
+    Of each bucket, only documents outside its main group are compared with
+    the others, so a large group of variants costs nothing here. Large buckets
+    are compared in pieces.
+    """
+    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
+    known = groups.join(sizes, "root")
+    known = known.select(F.col("node").alias("doc_id"), "root", "size").unionAll(sizes.select(F.col("root").alias("doc_id"), "root", "size"))
+    grouped = (members.filter("n > 2").join(known, "doc_id", "left")
+               .select("doc_id", "bucket", "n", F.coalesce("root", "doc_id").alias("root"), F.coalesce("size", F.lit(0)).alias("size")))
+    mixed = (grouped.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .filter("low != high").select("bucket", F.col("main.root").alias("main")))
+    open_members = written(grouped.join(mixed, "bucket").join(signed.select("doc_id", "bits"), "doc_id")
+                           .withColumn("pieces", F.expr(f"n div {PIECE} + 1")), "open-buckets")
+    left = open_members.filter("root != main").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"),
+        F.col("doc_id").alias("x"), F.col("root").alias("root_x"), F.col("bits").alias("bits_a"))
+    right = open_members.select(F.col("bucket").alias("bucket_y"), F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece_y"),
+                                F.col("doc_id").alias("y"), F.col("root").alias("root_y"), "main", F.col("bits").alias("bits_b"))
+    apart = (F.col("root_x") != F.col("root_y")) & ((F.col("root_y") == F.col("main")) | (F.col("x") < F.col("y")))
+    same_place = (F.col("bucket") == F.col("bucket_y")) & (F.col("piece") == F.col("piece_y"))
+    pairs = left.join(right, same_place & apart & looks_similar(least_similarity))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
 
 
 def confirm_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -142,8 +185,12 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     distinct = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     # Four standard errors of the estimate are allowed for.
     margin = 4 * (percent / 100 * (1 - percent / 100) / N_MINIMA) ** 0.5
-    pairs = written(likely_pairs(candidate_pairs(distinct), distinct, percent / 100 - margin), "pairs")
+    members = bucket_members(distinct)
+    pairs = written(likely_pairs(central_pairs(members), distinct, percent / 100 - margin), "pairs")
     groups = connected_components(confirm_pairs(pairs, docs, shingle, percent))
+    more = written(remaining_pairs(members, groups, distinct, pairs, percent / 100 - margin), "more-pairs")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").unionAll(confirm_pairs(more, docs, shingle, percent)))
     roots = sets.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select("set_id", "n_shingles", F.coalesce("root", "first_id").alias("root"))
     return signed.join(roots, ["set_id", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))

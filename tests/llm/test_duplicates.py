@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -21,6 +22,21 @@ def test_groups_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.group_near_duplicates(no_docs).count() == 0
 
 
+def test_variants_of_one_text_are_grouped_through_any_link(spark):
+    """Made-up variants whose similarities lie on both sides of the threshold, so that many links miss a bucket's centre."""
+    draw, base = random.Random(5), [f"w{i}" for i in range(150)]
+    texts = [[f"v{draw.random()}" if draw.random() < draw.choice([0.005, 0.02, 0.03]) else w for w in base] for _ in range(160)]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in texts]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = list(range(len(sets)))
+    while any(expected[a] != expected[b] for a, b in links):
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == dict(enumerate(expected)) and 10 < len(set(expected)) < 150
+
+
 def test_repeats_equal_brute_force(spark, odd_docs, no_docs):
     rows = [(r.doc_id, WORD.findall(r.text or "")) for r in odd_docs.collect()]
     for length in (3, 35):
