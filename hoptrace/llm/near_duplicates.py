@@ -120,12 +120,14 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame, least_similarity: float) -
     return both.filter(looks_similar(least_similarity)).select("a", "b")
 
 
-def remaining_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, tried: DataFrame, least_similarity: float) -> DataFrame:
+def remaining_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, tried: DataFrame,
+                    percent: int, least_similarity: float) -> DataFrame:
     """Pairs of a shared bucket that look similar, are in different groups and not in ``tried``: a, b.
 
     Of each bucket, only documents outside its main group are compared with
     the others, so a large group of variants costs nothing here. Large buckets
-    are compared in pieces.
+    are compared in pieces. Sets whose sizes differ too much to share
+    ``percent`` of their union are left out.
     """
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     known = groups.join(sizes, "root")
@@ -134,16 +136,17 @@ def remaining_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, tr
                .select("doc_id", "bucket", "n", F.coalesce("root", "doc_id").alias("root"), F.coalesce("size", F.lit(0)).alias("size")))
     mixed = (grouped.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
              .filter("low != high").select("bucket", F.col("main.root").alias("main")))
-    open_members = written(grouped.join(mixed, "bucket").join(signed.select("doc_id", "bits"), "doc_id")
+    open_members = written(grouped.join(mixed, "bucket").join(signed.select("doc_id", "bits", "n_shingles"), "doc_id")
                            .withColumn("pieces", F.expr(f"n div {PIECE} + 1")), "open-buckets")
     left = open_members.filter("root != main").select(
         "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"),
-        F.col("doc_id").alias("x"), F.col("root").alias("root_x"), F.col("bits").alias("bits_a"))
+        F.col("doc_id").alias("x"), F.col("root").alias("root_x"), F.col("bits").alias("bits_a"), F.col("n_shingles").alias("size_x"))
     right = open_members.select(F.col("bucket").alias("bucket_y"), F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece_y"),
-                                F.col("doc_id").alias("y"), F.col("root").alias("root_y"), "main", F.col("bits").alias("bits_b"))
+                                F.col("doc_id").alias("y"), F.col("root").alias("root_y"), "main", F.col("bits").alias("bits_b"), F.col("n_shingles").alias("size_y"))
     apart = (F.col("root_x") != F.col("root_y")) & ((F.col("root_y") == F.col("main")) | (F.col("x") < F.col("y")))
     same_place = (F.col("bucket") == F.col("bucket_y")) & (F.col("piece") == F.col("piece_y"))
-    pairs = left.join(right, same_place & apart & looks_similar(least_similarity))
+    near_in_size = 100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y")
+    pairs = left.join(right, same_place & apart & near_in_size & looks_similar(least_similarity))
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
 
 
@@ -188,7 +191,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     members = bucket_members(distinct)
     pairs = written(likely_pairs(central_pairs(members), distinct, percent / 100 - margin), "pairs")
     groups = connected_components(confirm_pairs(pairs, docs, shingle, percent))
-    more = written(remaining_pairs(members, groups, distinct, pairs, percent / 100 - margin), "more-pairs")
+    more = written(remaining_pairs(members, groups, distinct, pairs, percent, percent / 100 - margin), "more-pairs")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionAll(confirm_pairs(more, docs, shingle, percent)))
     roots = sets.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select("set_id", "n_shingles", F.coalesce("root", "first_id").alias("root"))
