@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, units after them and names become
 typed placeholders. A placeholder also says how far back the same word stood
 last, so two windows of template words are equal exactly if their other words
-are and their slots correspond one to one. Windows are then hash-joined.
+are and their slots correspond one to one. Windows are then hash-joined. Texts
+are compared without regard to case as well, since capitals hide what is a name.
 """
 
 from __future__ import annotations
@@ -16,17 +17,24 @@ from hoptrace.operators.common import fits_broadcast
 
 WINDOW = 8  # words
 LEAST_LITERAL = 4  # words of a benchmark window that are no placeholders
-LEAST_WINDOWS = 6  # that a document shares with an item, or all if the item has fewer
+LEAST_WINDOWS = 6  # that a document shares with an item, or all of one form if there are fewer
 BROADCAST_BYTES = 4 << 20  # of stored benchmark text; its windows take some twenty times as much in memory
 UNITS = "km m cm mm kg g mg lb l ml s sec min h hour hours minute minutes second seconds day days year years mile miles dollars euros percent"
 
 
+def with_forms(texts: DataFrame) -> DataFrame:
+    """Each row of ``texts`` with ``text`` as spaced words and, if that differs, once more in small letters (``form`` 0 and 1)."""
+    spaced = texts.withColumn("text", F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}\p{N}]+", " ")))
+    small = F.replace(F.lower("text"), F.lit("ß"), F.lit("ss"))  # in capitals, ß is written SS
+    forms = F.posexplode(F.array_distinct(F.array("text", small))).alias("form", "text")
+    return spaced.select(*[c for c in texts.columns if c != "text"], forms)
+
+
 def with_template(texts: DataFrame) -> DataFrame:
-    """Add ``template``, the template words of ``text``: ``#`` number, ``@`` unit after a number, ``^`` name.
+    """Add ``template``, the template words of the spaced words ``text``: ``#`` number, ``@`` unit after a number, ``^`` name.
 
-    A name is any word with a capital letter. Marks between words are dropped.
+    A name is any word with a capital letter, so a text in small letters has none.
     """
-    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}\p{N}]+", " "))
     units = ", ".join(f"'{u}'" for u in UNITS.split())
     # Words hold letters, marks and digits only, so those that begin with a digit sort before ':'.
     back = f"array_position(reverse(slice(`#words`, greatest(i - {WINDOW - 2}, 1), least(i, {WINDOW - 1}))), w)"
@@ -35,18 +43,18 @@ def with_template(texts: DataFrame) -> DataFrame:
         WHEN w != lower(w) THEN concat('^', {back})
         WHEN i > 0 AND get(`#words`, i - 1) < ':' AND w IN ({units}) THEN concat('@', {back})
         ELSE w END)"""
-    return texts.withColumn("#words", F.split(spaced, " ")).withColumn("template", F.expr(template)).drop("#words")
+    return texts.withColumn("#words", F.split("text", " ")).withColumn("template", F.expr(template)).drop("#words")
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every window of ``texts`` (``key``, text) as a row: ``key``, at, window (hash)."""
+    """Every window of both forms of ``texts`` (``key``, text) as a row: ``key``, at, window (hash)."""
     hashes = F.expr(f"CASE WHEN size(template) >= {WINDOW} THEN "
                     f"transform(sequence(1, size(template) - {WINDOW - 1}), i -> xxhash64(slice(template, i, {WINDOW}))) END")
-    return with_template(texts.select(key, "text")).select(key, F.posexplode(hashes).alias("at", "window"))
+    return with_template(with_forms(texts.select(key, "text"))).select(key, F.posexplode(hashes).alias("at", "window"))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The telling windows of ``benchmark`` (item_id, text): item_id, at, window, n_windows.
+    """The telling windows of ``benchmark`` (item_id, text): item_id, form, at, window, n_windows (of the form).
 
     Items of equal text count as the one of the smallest item_id. Windows
     mostly of placeholders fit anything and are left out.
@@ -54,9 +62,9 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     items = benchmark.filter("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
     literal = F.expr(f"size(filter(slice(template, at + 1, {WINDOW}), w -> substring(w, 1, 1) NOT IN ('#', '^', '@'))) >= {LEAST_LITERAL}")
     hashes = F.expr(f"explode(CASE WHEN size(template) >= {WINDOW} THEN sequence(0, size(template) - {WINDOW}) END)").alias("at")
-    telling = with_template(items).select("item_id", "template", hashes).filter(literal)
-    keyed = telling.select("item_id", "at", F.xxhash64(F.slice("template", F.col("at") + 1, WINDOW)).alias("window"))
-    return keyed.join(keyed.groupBy("item_id").agg(F.count("*").alias("n_windows")), "item_id")
+    telling = with_template(with_forms(items)).select("item_id", "form", "template", hashes).filter(literal)
+    keyed = telling.select("item_id", "form", "at", F.xxhash64(F.slice("template", F.col("at") + 1, WINDOW)).alias("window"))
+    return keyed.join(keyed.groupBy("item_id", "form").agg(F.count("*").alias("n_windows")), ["item_id", "form"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -69,9 +77,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = benchmark_windows(benchmark)
     known = F.broadcast(known) if fits_broadcast(benchmark, BROADCAST_BYTES) else known
     shared = windows(docs.filter("doc_id IS NOT NULL"), "doc_id").drop("at").join(known, "window")
-    found = shared.groupBy("doc_id", "item_id", "at").agg(F.first("n_windows").alias("n_windows"))
-    return (found.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared"), F.first("n_windows").alias("n_windows"))
-            .filter(F.col("n_shared") >= F.least(F.lit(LEAST_WINDOWS), "n_windows")).drop("n_windows"))
+    of_form = [F.max(F.when(F.col("form") == form, F.col("n_windows"))).alias(f"of_form_{form}") for form in (0, 1)]
+    found = shared.groupBy("doc_id", "item_id", "at").agg(*of_form)
+    whole = [F.coalesce(F.count(c) == F.max(c), F.lit(False)) for c in ("of_form_0", "of_form_1")]
+    return (found.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared"), (whole[0] | whole[1]).alias("whole"))
+            .filter((F.col("n_shared") >= LEAST_WINDOWS) | F.col("whole")).drop("whole"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -96,3 +96,13 @@ def test_reworked_questions_are_found(spark, odd_docs, no_docs):
     assert {(301, 1), (302, 1)} <= found and not any(d == 304 or d < 300 for d, _ in found)
     assert decontamination.drop_leaks(odd_docs, benchmark).count() == odd_docs.count()
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
+
+
+def test_copies_in_capitals_are_found(spark):
+    # Made-up questions; the second consists of names only where it is written with capitals.
+    items = [(1, "on which straße did the old baker sell 12 loaves of bread to the miller"), (2, "Who Wrote The Long Book About Seven Ships And One Whale")]
+    copies = [(10 * i + k, f"before it {t} and after") for i, text in items for k, t in enumerate([text, text.upper(), text.lower()])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([*copies, (99, made_up_text(78, 100).upper())], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(d, d // 10) for d, _ in copies}
