@@ -106,3 +106,14 @@ def test_copies_in_capitals_are_found(spark):
     docs = spark.createDataFrame([*copies, (99, made_up_text(78, 100).upper())], "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(d, d // 10) for d, _ in copies}
+
+
+def test_words_before_a_copy_do_not_matter(spark):
+    # Made-up questions, each after words that recur in it or turn its first word into a unit.
+    items = [(1, "Tom has 3 apples and buys some more for all of his friends"), (2, "minutes after the bell rang the whole class went home"),
+             (3, "once upon a time our dear Anna went to the old mill")]
+    docs = [(1, f"Question 3: {items[0][1]}"), (2, f"it was 9 {items[1][1]}"), (3, f"said Anna {items[2][1]}")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    whole = decontamination.find_leaks(spark.createDataFrame(items, "doc_id long, text string"), benchmark)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in whole.collect()} and {r.item_id for r in found.collect()} == {1, 2, 3}
