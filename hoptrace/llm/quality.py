@@ -43,7 +43,7 @@ def add_statistics(docs: DataFrame) -> DataFrame:
                       "OR x.w = get(`#sorted`, i + 1).w THEN x.i END), i -> i IS NOT NULL))")
     covered = F.expr("aggregate(`#repeated`, struct(0 AS n, -3 AS last), "
                      "(a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last)).n")
-    bare = F.expr("trim(BOTH ' \\t\\n\\u000B\\f\\r' FROM `#text`)")
+    bare = F.expr("trim(BOTH ' \\t\\n\\u000B\\u000C\\r' FROM `#text`)")
     return (docs.withColumn("#text", text).withColumn("#bare", bare).withColumn("#words", words).withColumn("#lines", lines)
             .withColumn("#windows", windows).withColumn("#sorted", sorted_windows).withColumn("#repeated", repeated)
             .withColumn("stats", F.struct(

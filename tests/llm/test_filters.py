@@ -22,7 +22,8 @@ def plain_statistics(text):
 
 
 def test_statistics_equal_a_plain_count(spark, odd_docs):
-    extra = [(100, "a b c a b c d\na b\n\na b\n x\u000b#$ y z ", "en", None, None, ""), (101, "\n\n", None, None, None, "")]  # made up
+    extra = [(100, "a b c a b c d\na b\n\na b\n x\u000b#$ y z ", "en", None, None, ""), (101, "\n\n", None, None, None, ""),
+             *((102 + i, t, None, None, None, "") for i, t in enumerate(["fast or fast or stiff", "f", "ff f", "\fa b a b a\f", "\f"]))]  # made up
     docs = odd_docs.unionAll(spark.createDataFrame(extra, odd_docs.schema))
     for row in quality.add_statistics(docs).collect():
         assert tuple(row.stats) == plain_statistics(row.text), row.doc_id
