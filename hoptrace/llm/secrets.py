@@ -25,6 +25,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 LETTER = re.compile("[A-Za-z]")
+# Words, numbers and versions, joined by signs; letters and digits in turn, as in random keys, don't fit.
+IDENTIFIER = "^[+/_-]*([A-Za-z]+[0-9]{0,4}|[0-9]{1,8}[a-z]{0,2})([+/_-]+([A-Za-z]+[0-9]{0,4}|[0-9]{1,8}[a-z]{0,2}))*[+/_-]*$"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 CODE = np.full(128, -1)
 CODE[[ord(c) for c in ALPHABET]] = range(len(ALPHABET))
@@ -35,16 +37,26 @@ Span = tuple[int, int, str]
 def labelled_samples(docs: DataFrame, n_docs: int = 20_000) -> DataFrame:
     """Strings for training (sample, random) from about ``n_docs`` documents, or all if there are fewer, chosen by hash.
 
-    Ordinary strings are the documents' words; random ones are digests of the
-    documents in the usual encodings, random by construction.
+    Ordinary strings are the documents' words and identifiers outside the known
+    shapes of secrets. Since a corpus may hold few paths, dates or versioned
+    names, some of its words are also joined to such. Random strings are digests
+    of the documents in the usual encodings, random by construction.
     """
     # The id is hashed too, so that a large group of copies isn't chosen as a whole.
     share = min(1.0, n_docs / max(docs.count(), 1))
     chosen = docs.filter("text IS NOT NULL").filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) < int(share * 2**30)).select("text")
-    words = chosen.select(F.explode(F.split("text", r"[^A-Za-z0-9+/_-]+")).alias("sample")).filter("sample RLIKE '^[A-Za-z_-]{4,}$'")
+    shapes = f"(?i:{ASSIGN.pattern})|{ACCESS.pattern}|{HEX.pattern}"
+    found = chosen.select(F.explode(F.split(F.regexp_replace("text", shapes, " "), r"[^A-Za-z0-9+/_-]+")).alias("sample"))
+    words = found.filter(F.length("sample") >= 4).filter(F.col("sample").rlike(IDENTIFIER))
+    # One word in eight, with a date, a version and a number of its own.
+    drawn = "xxhash64(sample, 'joined')"
+    day = f"date_add(DATE'1990-01-01', int(pmod({drawn}, 16000)))"
+    names = f"""transform(array('/', '_', '-', '+'), sign -> concat_ws(sign, sample, sample, concat('v', pmod({drawn}, 30)),
+        concat(sample, pmod({drawn}, 100)), date_format({day}, 'yyyyMMdd'), translate(string({day}), '-', sign), sample))"""
+    joined = words.filter("sample RLIKE '^[A-Za-z]+$' AND pmod(xxhash64(sample), 8) = 0").select(F.explode(F.expr(names)).alias("sample"))
     digest = F.sha2("text", 256)
     encoded = F.array(digest, F.upper(F.md5("text")), F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(F.sha1("text"))), "+/=", "-_"))
-    return words.withColumn("random", F.lit(False)).unionAll(chosen.select(F.explode(encoded).alias("sample"), F.lit(True).alias("random")))
+    return words.unionAll(joined).withColumn("random", F.lit(False)).unionAll(chosen.select(F.explode(encoded).alias("sample"), F.lit(True).alias("random")))
 
 
 def train_ratio(samples: DataFrame) -> np.ndarray:
@@ -56,7 +68,9 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
     samples the ratio is 0 everywhere.
     """
     pair = F.expr("explode(transform(sequence(1, greatest(length(sample) - 1, 1)), i -> substring(sample, i, 2)))")
-    counts = samples.select("random", pair.alias("pair")).groupBy("random", "pair").count()
+    # Equal strings are counted first, since most words recur.
+    strings = samples.groupBy("random", "sample").agg(F.count("*").alias("n"))
+    counts = strings.select("random", "n", pair.alias("pair")).groupBy("random", "pair").agg(F.sum("n").alias("count"))
     seen = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for row in counts.filter("pair RLIKE '^[A-Za-z0-9+/_-]{2}$'").collect():
         seen[int(row["random"]), ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] += row["count"]

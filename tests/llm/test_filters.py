@@ -75,6 +75,12 @@ def test_random_strings_are_told_from_words(spark):
     assert sum(bool(secrets.find_spans(k, ratio)) for k in keys) > 290
     assert sum(bool(secrets.find_spans(n, ratio)) for n in names) < 3
     assert not secrets.find_spans("4785380592391139", ratio)
+    # Made-up paths, dates and file names of words that are not in the documents.
+    for n in range(100):
+        a, b, c = ("".join(draw.choice(["ra", "to", "mi", "sel", "vun"]) for _ in range(3)) for _ in range(3))
+        day = f"{draw.randint(1990, 2030)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
+        for name in (f"{a}/{b}/{c}/{a}", f"/{a}/{b}_{c}", f"{a}_{b}_{day[:4]}", f"{a}-{day}", f"{day}_{a}_{b}", f"{a}/{day.replace('-', '/')}/{b}", f"{a}-{b}-v{n}", f"{a}+{b}+{c}"):
+            assert not secrets.find_spans(name, ratio), name
 
 
 def test_masking_keeps_rows_and_columns(spark, odd_docs, no_docs):
