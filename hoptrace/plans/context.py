@@ -45,6 +45,10 @@ class Context:
         """Parsed clock offsets, written once per session and input version (segments and reports share them)."""
         return written_once(self, "offsets", ["clock_lines"], lambda: parse_clock_offsets(self.tables.clock_lines))
 
+    def versions(self, names: list[str]) -> tuple:
+        """Paths, modification times and sizes of the files of the named tables."""
+        return tuple(_stamp(self.spark, self.data_dir, name) for name in names)
+
     def sightings(self, records: DataFrame | None = None) -> DataFrame:
         """Labelled sightings (unmatched dropped) of ``records`` (default: all probe records)."""
         recs = self.records if records is None else records

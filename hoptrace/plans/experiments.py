@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoptrace.operators.ranking import group_positions
 from hoptrace.plans.context import context
+from hoptrace.sources import captures as cap
 
 # The radio-side vantage inside the core probe's captures.
 XRAN_VANTAGE_ADDR = "172.16.5.40"
@@ -88,3 +89,45 @@ def experiment_vantage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.count(F.when(F.col("vantage") == v, 1)).alias(v) for v in ["device", "xran", "epc", "cloudlet"]]
     )
     return counts
+
+
+def capture_vantages(sightings: DataFrame) -> DataFrame:
+    """Reply time (ms) of every experiment ping at each vantage that saw request and reply.
+
+    A ping is told by its identifier, sequence and the send time in its
+    payload, which all captures share, so devices that use the same identifier
+    stay apart and clocks need no correction. The core's tunnelled side is the
+    radio vantage.
+    """
+    core = F.when(F.col("tunnelled"), "xran").otherwise("epc")
+    named = sightings.where(F.col("payload_us").isNotNull()).withColumn(
+        "vantage", F.when(F.col("probe") == "ue", "device").when(F.col("probe") == "magma", core).when(F.col("probe") == EDGE_PROBE, "cloudlet"))
+
+    def first(icmp_type: int):
+        return F.min(F.when(F.col("icmp_type") == icmp_type, F.col("ts_us")))
+
+    times = named.where("vantage IS NOT NULL").groupBy("experiment", "icmp_id", "sequence", "payload_us", "vantage").agg(
+        ((first(cap.ICMP_ECHO_REPLY) - first(cap.ICMP_ECHO_REQUEST)) / F.lit(1000.0)).alias("rtt_ms"))
+    return times.where("rtt_ms IS NOT NULL")
+
+
+def experiment_capture_breakdown(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Split each experiment ping's round trip into device, radio, core and edge shares, straight from the captures.
+
+    Pings without a device capture keep their other shares. With ``table``,
+    the vantages' reply times are stored there by experiment.
+    """
+    t = context(spark, data_dir).tables
+    sightings = cap.keep_allowed(cap.icmp_sightings(t.path_frames, "experiment"), cap.allowed_addresses(t.endpoints, t.devices), t.devices)
+    times = capture_vantages(sightings)
+    if table:
+        times.write.partitionBy("experiment").parquet(table)
+        times = spark.read.schema(times.schema).parquet(table)
+
+    def at(vantage: str):
+        return F.max(F.when(F.col("vantage") == vantage, F.col("rtt_ms"))).alias(vantage)
+
+    nested = times.groupBy("experiment", "icmp_id", "sequence", "payload_us").agg(at("device"), at("xran"), at("epc"), at("cloudlet"))
+    return nested.where("xran IS NOT NULL AND epc IS NOT NULL AND cloudlet IS NOT NULL").select(
+        "experiment", "icmp_id", "sequence", "payload_us", (F.col("device") - F.col("xran")).alias("device_share"),
+        (F.col("xran") - F.col("epc")).alias("xran_share"), (F.col("epc") - F.col("cloudlet")).alias("epc_share"), F.col("cloudlet").alias("cloudlet_rtt"))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the experiment jobs return."""
 
+from hoptrace.plans import captures_sql
+
 DEVICE_CTE = r"""
 dev AS (
     SELECT experiment, host, file_name, line_no,
@@ -45,3 +47,22 @@ SELECT experiment, count(*) FILTER (WHERE vantage = 'device') AS device,
        count(*) FILTER (WHERE vantage = 'cloudlet') AS cloudlet
 FROM allv GROUP BY experiment
 """
+
+EXPERIMENT_CAPTURE_BREAKDOWN_SQL = "WITH records AS (" + captures_sql.CAPTURE_ICMP_RECORDS_SQL.replace("FROM frames", "FROM path_frames").replace(
+    "SELECT probe, capture_file", "SELECT experiment, probe, capture_file") + """),
+echoes AS (SELECT *, gtp_src IS NOT NULL AS tunnelled, CAST(round(epoch * 1000000) AS BIGINT) AS ts_us FROM records),
+seen AS (
+    SELECT experiment, icmp_id, sequence, payload_us,
+           CASE WHEN probe = 'ue' THEN 'device' WHEN probe = 'cloudlet' THEN probe WHEN probe = 'magma' AND tunnelled THEN 'xran'
+                WHEN probe = 'magma' THEN 'epc' END AS vantage,
+           (min(ts_us) FILTER (WHERE icmp_type = 0) - min(ts_us) FILTER (WHERE icmp_type = 8)) / 1000.0 AS rtt
+    FROM echoes WHERE payload_us IS NOT NULL GROUP BY ALL
+),
+nested AS (
+    SELECT experiment, icmp_id, sequence, payload_us, max(rtt) FILTER (WHERE vantage = 'device') AS d, max(rtt) FILTER (WHERE vantage = 'xran') AS x,
+           max(rtt) FILTER (WHERE vantage = 'epc') AS e, max(rtt) FILTER (WHERE vantage = 'cloudlet') AS c
+    FROM seen GROUP BY ALL
+)
+SELECT experiment, icmp_id, sequence, payload_us, d - x AS device_share, x - e AS xran_share, e - c AS epc_share, c AS cloudlet_rtt
+FROM nested WHERE x IS NOT NULL AND e IS NOT NULL AND c IS NOT NULL
+"""

@@ -27,9 +27,9 @@ TCP_COLUMNS = ["probe", "capture_file", "frame_no", "src", "dst", "seqnum", "ack
 ICMP_ECHO_REQUEST, ICMP_ECHO_REPLY = 8, 0
 
 
-def decoded(frames: DataFrame) -> DataFrame:
+def decoded(frames: DataFrame, *carried: str) -> DataFrame:
     """Decoded frames with dotted outer and tunnelled addresses."""
-    return decode_frames(frames).withColumns({
+    return decode_frames(frames, *carried).withColumns({
         "src": ipv4_text("src_ip"), "dst": ipv4_text("dst_ip"),
         "inner_src": ipv4_text("inner_src_ip"), "inner_dst": ipv4_text("inner_dst_ip"),
     })
@@ -53,9 +53,9 @@ def keep_allowed(records: DataFrame, allowed: DataFrame, bound: DataFrame) -> Da
     )
 
 
-def icmp_sightings(frames: DataFrame) -> DataFrame:
-    """ICMP echo frames (any addresses) with record fields plus the innermost addresses."""
-    d = decoded(frames).where(F.col("icmp_ok"))
+def icmp_sightings(frames: DataFrame, *carried: str) -> DataFrame:
+    """ICMP echo frames (any addresses) with record fields plus the innermost addresses and the ``carried`` columns."""
+    d = decoded(frames, *carried).where(F.col("icmp_ok"))
     seq = F.col("seq")
     swapped = (seq % 256) * 256 + F.shiftright(seq, 8)
     differs = F.col("inner_src") != F.col("src")
@@ -71,7 +71,7 @@ def icmp_sightings(frames: DataFrame) -> DataFrame:
         "payload_us", "seq", "tunnelled",
         F.when(tunnelled, F.col("inner_src")).otherwise(F.col("src")).alias("in_src"),
         F.when(tunnelled, F.col("inner_dst")).otherwise(F.col("dst")).alias("in_dst"),
-        "ts_us",
+        "ts_us", *carried,
     )
 
 

@@ -176,15 +176,19 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
-    """One row per frame with its decoded header fields (NULL where a layer is absent or cut off)."""
+def decode_frames(frames: DataFrame, *carried: str) -> DataFrame:
+    """One row per frame with its decoded header fields (NULL where a layer is absent or cut off) and the ``carried`` columns."""
     _ship_by_value()
 
     def run(batches):
         for batch in batches:
-            yield decode_batch(batch)
+            decoded = decode_batch(batch)
+            for name in carried:
+                decoded = decoded.append_column(name, batch.column(name))
+            yield decoded
 
-    return frames.select(*KEEP, "frame").mapInArrow(run, DECODED_SCHEMA)
+    schema = ", ".join([DECODED_SCHEMA, *(f"{name} {frames.schema[name].dataType.simpleString()}" for name in carried)])
+    return frames.select(*KEEP, "frame", *carried).mapInArrow(run, schema)
 
 
 def ipv4_text(addr: Column | str) -> Column:

@@ -49,6 +49,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("probe", S), ("capture_file", S), ("frame_no", L), ("ts_us", L), ("link_type", I),
         ("orig_len", I), ("frame", T.BinaryType()),
     ),
+    "path_frames": _schema(
+        ("probe", S), ("capture_file", S), ("frame_no", L), ("ts_us", L), ("link_type", I),
+        ("orig_len", I), ("frame", T.BinaryType()), ("experiment", S),
+    ),
 }
 
 # Store times are written without a zone; they are UTC.

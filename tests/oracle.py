@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["probe_records", "devices", "path_steps", "endpoints", "clock_lines", "probe_rtts", "ping_lines", "frames"]
+TABLES = ["probe_records", "devices", "path_steps", "endpoints", "clock_lines", "probe_rtts", "ping_lines", "frames", "path_frames"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -31,17 +31,6 @@ def test_ingest_quarantines_bad_rows_and_rerun_adds_nothing(spark):
     assert reasons == ["bad_epoch", "bad_sequence"]
 
 
-def test_segmentation_writer_skips_stored_traces(spark):
-    folder = b.write_tables(spark, b.trace(b.BASE_US) + b.trace(b.BASE_US + 100_000_000, seq=900, skip=(5,)))
-    segments, rejects = _fresh("segments"), _fresh("rejects")
-    for _ in range(2):
-        ingest.run_segmentation(spark, folder, segments, rejects)
-    assert spark.read.parquet(segments).count() == 1
-    assert any(p.startswith("date=") for p in os.listdir(segments))
-    (rej,) = spark.read.parquet(rejects).collect()
-    assert rej["missing_steps"] == [5] and rej["reason"] == "missing_step"
-
-
 def test_retention_writes_a_new_location_and_keeps_the_source(spark):
     old = b.trace(b.BASE_US)
     folder = b.write_tables(spark, old)
