@@ -7,32 +7,132 @@ of text ends, the run that starts there is shorter. The count of a shorter
 phrase is then the flow through it: the edges that begin with it, plus the
 pieces that end in it. Chains of frequent edges without branches are compacted
 into fixed passages, such as licence lines.
+
+Most runs in a corpus occur once. A first pass therefore counts pairs of words
+by their hashes, and texts are also cut where a pair is too rare to lie in a
+frequent phrase. That changes no count of a frequent phrase, and leaves few
+distinct runs to shuffle.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoptrace.llm.tables import documents, written
+from hoptrace.llm.hashing import mix
+from hoptrace.llm.tables import arrow_rows, documents, written
 
 LONGEST = 4
-PIECE_ENDS = r"[.,;:!?\n-\r]"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
+PIECE_ENDS = (b".", b",", b";", b":", b"!", b"?", b"\n", b"\v", b"\f", b"\r")
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 KEY = ["lang", "phrase"]
+MARKS = 2**27  # frequent pairs are marked in a table of 2^27 bits (16 MB), whatever their number
+MARKS_A_ROW = 2**16
+WORDS_AT_ONCE = 1_000_000
+
+
+def numbered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """Whole texts of about a million words at a time: their lang, distinct words, and the words' numbers in order.
+
+    Number 0 ends each piece of text.
+    """
+    held: dict[str, tuple[dict[bytes, int], list[int]]] = {}
+    n_words = 0
+
+    def finished() -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+        for lang, (known, numbers) in held.items():
+            yield lang, [b"", *list(known)[len(PIECE_ENDS):]], np.array(numbers, np.int64)
+
+    for batch in batches:
+        for text, lang in zip(batch.column("text"), batch.column("lang"), strict=True):
+            known, numbers = held.setdefault(lang.as_py(), (dict.fromkeys(PIECE_ENDS, 0), []))
+            tokens = TOKEN.findall((text.as_py() or "").encode().translate(LOWER))
+            numbers.extend([known.setdefault(token, len(known) - len(PIECE_ENDS) + 1) for token in tokens])
+            numbers.append(0)
+            n_words += len(tokens)
+            if n_words >= WORDS_AT_ONCE:
+                yield from finished()
+                held, n_words = {}, 0
+    yield from finished()
+
+
+def pair_hashes(lang: str, words: list[bytes], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word with the next one, and whether both are in the same piece of text."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[numbers]
+    return mix(hashes[:-1] + mix(hashes[1:] + np.uint64(xxhash.xxh3_64_intdigest(lang)))), (numbers[:-1] > 0) & (numbers[1:] > 0)
+
+
+def mark_frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A table of bits in which every pair of words that occurs ``least`` times or more is marked at its hash.
+
+    A rare pair may be marked too if it falls on the same bit.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in numbered_words(batches):
+            pairs, inside = pair_hashes(*found)
+            pairs, n = np.unique(pairs[inside], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for row, places in zip(batch.column("row").to_pylist(), batch.column("places"), strict=True):
+                    marks = np.zeros(MARKS_A_ROW, bool)
+                    marks[places.values.to_numpy()] = True
+                    yield row, np.packbits(marks).tobytes()
+
+        return arrow_rows(rows(), pa.schema([("row", pa.int64()), ("marks", pa.binary())]))
+
+    frequent = docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.col("pair").bitwiseAND(F.lit(MARKS - 1))
+    rows = frequent.groupBy(F.floor(place / MARKS_A_ROW).alias("row")).agg(F.collect_set((place % MARKS_A_ROW).cast("int")).alias("places"))
+    table = np.zeros((MARKS // MARKS_A_ROW, MARKS_A_ROW // 8), np.uint8)
+    for row in rows.select("row", "places").mapInArrow(pack, "row long, marks binary").toLocalIterator():
+        table[row.row] = np.frombuffer(row.marks, np.uint8)
+    return table.reshape(-1)
 
 
-def longest_runs(docs: DataFrame) -> DataFrame:
+def longest_runs(docs: DataFrame, least: int) -> DataFrame:
     """How often each run of four words, or of fewer at the end of a piece, occurs per lang: lang, phrase, size and f.
 
-    Every word of ``docs`` (text, lang) starts exactly one run.
+    Every word of ``docs`` (text, lang) starts exactly one run. A piece also
+    ends between two words that occur together fewer than ``least`` times.
     """
-    lang = F.coalesce("lang", F.lit("und")).alias("lang")
-    pieces = docs.select(lang, F.explode(F.split(F.translate("text", UPPER, LOWER), PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", r"[ \t]+"), lambda w: w != "").alias("words")).where("size(words) > 0")
-    runs = words.select("lang", F.explode(F.expr(
-        f"transform(words, (w, i) -> struct(least({LONGEST}, size(words) - i) AS size, array_join(slice(words, i + 1, {LONGEST}), ' ') AS phrase))")).alias("run"))
-    return runs.groupBy("lang", "run.phrase", "run.size").agg(F.count("*").alias("f"))
+    docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
+    marks = docs.sparkSession.sparkContext.broadcast(mark_frequent_pairs(docs, least))
+
+    def runs(lang: str, words: list[bytes], numbers: np.ndarray) -> Iterator[tuple]:
+        pairs, inside = pair_hashes(lang, words, numbers)
+        place = (pairs & np.uint64(MARKS - 1)).astype(np.int64)
+        goes_on = np.pad(inside & (marks.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool), (0, LONGEST))
+        run = np.zeros((LONGEST, len(numbers)), np.int64)
+        run[0] = numbers
+        reached = numbers > 0
+        for i in range(1, LONGEST):
+            reached = reached & goes_on[i - 1:i - 1 + len(numbers)]
+            run[i, :len(numbers) - i] = np.where(reached[:len(numbers) - i], numbers[i:], 0)
+        run = run[:, numbers > 0]
+        # Runs are told apart by their words' numbers, two and two in one integer.
+        _, x = np.unique(run[0] << 32 | run[1], return_inverse=True)
+        second, y = np.unique(run[2] << 32 | run[3], return_inverse=True)
+        _, at, f = np.unique(x * len(second) + y, return_index=True, return_counts=True)
+        for found, n in zip(run[:, at].T.tolist(), f.tolist(), strict=True):
+            found = [words[number] for number in found if number]
+            yield lang, b" ".join(found).decode(), len(found), n
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return arrow_rows((row for found in numbered_words(batches) for row in runs(*found)),
+                          pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())]))
+
+    return docs.mapInArrow(count, "lang string, phrase string, size int, f long").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
 
 
 def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
@@ -92,7 +192,7 @@ def collocations(docs: DataFrame, least: int = 30, inside_percent: int = 80, mos
     passage_words, the length of the fixed passage that a phrase of four words
     belongs to. A null text is empty, a null lang is ``und``.
     """
-    runs = written(longest_runs(docs), "word-runs")
+    runs = written(longest_runs(docs, least), "word-runs")
     totals = runs.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = phrase_counts(runs, least)
     candidates = frequent.where("size > 1")
