@@ -13,7 +13,7 @@ in scope gets NULL, and its adjusted legs stay NULL while the row is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptrace.functions.timefns import MICROS_PER_HOUR, hour_bucket_us
@@ -50,6 +50,36 @@ def with_hourly_offset(rows: DataFrame, hours: DataFrame) -> DataFrame:
     return joined.withColumn("offset", F.coalesce("_z", "_h")).drop("_hour", "_h", "_z")
 
 
+def with_known_offset(rows: DataFrame, log: DataFrame, devices: DataFrame) -> DataFrame:
+    """Rows with the ``offset`` of their device's hour of start as it was known at ``emit_us``.
+
+    ``log`` holds every clock sample with its arrival; of two samples for the
+    same second, the one received last counts from its arrival on. A host
+    without any sample by then gives 0, an hour without one NULL. Rows that see
+    the same state of an hour share one median.
+    """
+    dev = devices.where(F.col("ue_addr").isNotNull()).groupBy("ue_addr").agg(F.min_by("host", "device_id").alias("host"))
+    rows = rows.join(bounded_broadcast(dev, bound=devices), "ue_addr", "left").withColumn("_hour", hour_bucket_us("start", MICROS_PER_HOUR))
+    arrival = F.struct(F.unix_micros("received_at").alias("us"), "line_no")
+    replaced = F.lead(F.unix_micros("received_at")).over(Window.partitionBy("host", "ts").orderBy(arrival))
+    samples = log.select("host", hour_bucket_us(F.unix_micros("ts"), MICROS_PER_HOUR).alias("_hour"), "offset_us",
+                         F.unix_micros("received_at").alias("_from"), replaced.alias("_until"))
+
+    # The state of an hour is named by the last arrival in it; a host's hour is a small group.
+    hour = ["host", "_hour"]
+    asked = rows.select(*hour, F.col("emit_us").alias("_at"), F.lit(None).cast("long").alias("_from")).distinct()
+    changes = samples.select(*hour, F.col("_from").alias("_at"), "_from").distinct()
+    so_far = Window.partitionBy(*hour).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    states = asked.unionByName(changes).withColumn("_state", F.max("_from").over(so_far)).where("_from IS NULL AND _state IS NOT NULL").drop("_from")
+    valid = (F.col("_from") <= F.col("_state")) & (F.col("_until").isNull() | (F.col("_until") > F.col("_state")))
+    medians = states.select(*hour, "_state").distinct().join(samples, hour).where(valid).groupBy(*hour, "_state").agg(F.median("offset_us").alias("_median"))
+    known = states.join(medians, [*hour, "_state"]).select(*hour, F.col("_at").alias("emit_us"), "_median")
+    first = samples.groupBy("host").agg(F.min("_from").alias("_first"))
+    found = rows.join(known, [*hour, "emit_us"], "left").join(first, "host", "left")
+    unseen = F.col("_first").isNull() | (F.col("_first") > F.col("emit_us"))
+    return found.withColumn("offset", F.when(unseen, 0.0).otherwise(F.col("_median"))).drop("host", "_hour", "_median", "_first")
+
+
 def global_offset(segments: DataFrame, offsets: DataFrame) -> DataFrame:
     """One row (_g, offset): median of all samples within [earliest, latest] start of ``segments``."""
     span = segments.agg(F.min("start").alias("lo"), F.max("start").alias("hi")).withColumn("_g", F.lit(1))

@@ -50,8 +50,8 @@ def leg_columns(topo: Topology) -> dict[str, Column]:
     return out
 
 
-def segment_rows(step_times: DataFrame, topo: Topology) -> DataFrame:
-    """Complete traces as wide rows: flow, sequence, ue_addr, start, end, legs..., rtt."""
+def segment_rows(step_times: DataFrame, topo: Topology, *more: str) -> DataFrame:
+    """Complete traces as wide rows: flow, sequence, ue_addr, start, end, legs..., rtt and the columns ``more``."""
     start = F.col(topo.step_column(topo.first.step))
     end = F.col(topo.step_column(topo.last.step))
     legs = leg_columns(topo)
@@ -59,7 +59,7 @@ def segment_rows(step_times: DataFrame, topo: Topology) -> DataFrame:
         "flow", "sequence", "ue_addr",
         start.alias("start"), end.alias("end"),
         *[c.alias(name) for name, c in legs.items()],
-        (end - start).alias("rtt"),
+        (end - start).alias("rtt"), *more,
     )
 
 

@@ -7,7 +7,9 @@ once. Stateful steps are bounded by event-time watermarks.
 Segmentation runs as a chain of queries:
 
 1. ``late records``: rows stored more than ``late_after`` after capture never
-   count; they go to a quarantine table.
+   count, nor do rows captured well after they were stored (a broken clock) or
+   without a capture time; they go to a quarantine table with the reason. They
+   are taken out before the watermark, so one of them can't end other traces.
 2. ``traces``: the other rows, with exact repeats dropped, are labelled with
    the path and grouped per (flow, sequence) into session windows (gap 5 s,
    the same rule as the batch job). A trace is emitted once the watermark
@@ -16,6 +18,11 @@ Segmentation runs as a chain of queries:
    and are appended to the segments table; incomplete ones go to quarantine
    with their missing steps.
 
+With a stream of clock lines, offsets are those known when a trace is emitted:
+``SETTLED_US`` after its last sighting, when it can no longer change. The log of
+samples keeps every reading with its arrival, and the trace stream waits for
+the log to pass that time. So neither batches nor restarts change a segment.
+
 The watermark delay exceeds ``late_after`` plus the largest device clock
 lead, so no on-time row is ever dropped as late by the watermark.
 """
@@ -31,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoptrace.functions.timefns import epoch_to_us
 from hoptrace.operators import segments as seg
-from hoptrace.operators.offsets import with_hourly_offset
+from hoptrace.operators.offsets import with_hourly_offset, with_known_offset
 from hoptrace.operators.labeling import label_steps
 from hoptrace.operators.topology import Topology
 from hoptrace.sources import captures as cap
@@ -39,6 +46,9 @@ from hoptrace.sources.clocklogs import latest_per_second, parse_clock_lines
 from hoptrace.sources.tables import PROBE_RECORD_COLUMNS
 
 LATE_AFTER_US = 10 * 60 * 1_000_000
+EARLY_BY_US = 30 * 1_000_000  # device clocks may be this far ahead of the store's
+SETTLED_US = 605 * 1_000_000  # the lateness bound and the gap that ends a trace
+CLOCK_DELAY = "10 minutes"
 WATERMARK = "11 minutes"
 TRACE_GAP = "5 seconds"
 DEDUP_WATERMARK = "1 minute"
@@ -56,40 +66,65 @@ def run(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | Non
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
-    """Add t (µs) and an event-time column bounded by the segmentation watermark."""
-    t = epoch_to_us("epoch")
-    return records.withColumn("t", t).withColumn("event_ts", F.timestamp_micros(t)).withWatermark("event_ts", WATERMARK)
+    """Add an event-time column of ``t`` (µs), bounded by the segmentation watermark."""
+    return records.withColumn("event_ts", F.timestamp_micros("t")).withWatermark("event_ts", WATERMARK)
 
 
-def is_late(late_after_us: int = LATE_AFTER_US) -> Column:
-    return F.unix_micros("written_at") - F.col("t") > F.lit(late_after_us)
+def time_fault(late_after_us: int = LATE_AFTER_US) -> Column:
+    """Why a record with capture time ``t`` never counts: ``no_time``, ``late`` or ``future``; NULL if it does."""
+    delay = F.unix_micros("written_at") - F.col("t")
+    return (F.when(F.col("t").isNull() | F.col("written_at").isNull(), "no_time")
+            .when(delay > late_after_us, "late").when(delay < -EARLY_BY_US, "future"))
 
 
 def late_records(records: DataFrame, late_after_us: int = LATE_AFTER_US) -> DataFrame:
-    """Quarantine rows: records stored too long after capture, with the reason."""
-    return with_event_time(records).where(is_late(late_after_us)).select(
-        *PROBE_RECORD_COLUMNS, F.lit("late").alias("reason")
-    )
+    """Quarantine rows: records whose capture time rules them out, with the reason."""
+    reason = records.withColumn("t", epoch_to_us("epoch")).withColumn("reason", time_fault(late_after_us))
+    return reason.where(F.col("reason").isNotNull()).select(*PROBE_RECORD_COLUMNS, "reason")
 
 
 def trace_stream(records: DataFrame, path_steps: DataFrame, roles: DataFrame, topo: Topology,
-                 late_after_us: int = LATE_AFTER_US) -> DataFrame:
-    """On-time, de-duplicated, labelled sightings grouped into gap-separated traces (one row per trace)."""
-    on_time = with_event_time(records).where(~is_late(late_after_us)).dropDuplicatesWithinWatermark(PROBE_RECORD_COLUMNS)
-    labelled = label_steps(on_time.select("probe", "src", "dst", "flow", "sequence", "t", "event_ts"),
-                           path_steps, roles, keep_unmatched=False)
+                 late_after_us: int = LATE_AFTER_US, clock_log: DataFrame | None = None) -> DataFrame:
+    """On-time, de-duplicated, labelled sightings grouped into gap-separated traces (one row per trace).
+
+    ``emit_us`` is the time from which the trace can't change. With the stream
+    of ``clock_log``, a trace also waits until the log has passed that time.
+    """
+    timed = records.withColumn("t", epoch_to_us("epoch")).where(time_fault(late_after_us).isNull())
+    on_time = with_event_time(timed).dropDuplicatesWithinWatermark(PROBE_RECORD_COLUMNS)
+    columns = ["probe", "src", "dst", "flow", "sequence", "t", "event_ts"]
+    labelled = label_steps(on_time.select(*columns), path_steps, roles, keep_unmatched=False).select(*columns, "step")
+    if clock_log is not None:
+        labelled = labelled.unionByName(clock_progress(clock_log, labelled))
     first = topo.first.step
     aggs = [F.min(F.when(F.col("step") == s, F.col("t"))).alias(topo.step_column(s)) for s in topo.step_ids]
     aggs.append(F.min(F.when(F.col("step") == first, F.struct("t", "src"))).alias("_first"))
-    aggs.append(F.min("t").alias("trace_start"))
+    aggs += [F.min("t").alias("trace_start"), (F.max("t") + SETTLED_US).alias("emit_us")]
     aggs.append(F.collect_set("probe").alias("probes_seen"))
     grouped = labelled.groupBy("flow", "sequence", F.session_window("event_ts", TRACE_GAP).alias("session")).agg(*aggs)
     return grouped.select(
         "flow", "sequence", "trace_start", *[topo.step_column(s) for s in topo.step_ids],
-        F.col("_first.src").alias("ue_addr"), F.array_sort("probes_seen").alias("probes_seen"),
+        F.col("_first.src").alias("ue_addr"), F.array_sort("probes_seen").alias("probes_seen"), "emit_us",
     )
 
 
+def clock_progress(clock_log: DataFrame, sightings: DataFrame) -> DataFrame:
+    """No rows of the form of ``sightings``, but a watermark that follows the arrival of clock samples.
+
+    A stream closes a trace only once the slowest of its watermarks has passed.
+    """
+    arrived = clock_log.select(F.col("received_at").alias("event_ts")).withWatermark("event_ts", CLOCK_DELAY)
+    # The condition is on the event time, so rows are dropped after they moved the watermark, not before.
+    none = arrived.where(F.unix_micros("event_ts") < F.lit(-2**62))
+    return none.select(*[("event_ts" if f.name == "event_ts" else F.lit(None).cast(f.dataType).alias(f.name)) for f in sightings.schema])
+
+
+def settled_segments(traces: DataFrame, clock_log: DataFrame, devices: DataFrame, topo: Topology) -> DataFrame:
+    """Complete traces as segment rows, each with its device's offset as known at ``emit_us``."""
+    rows = with_known_offset(seg.segment_rows(traces, topo, "emit_us"), clock_log, devices)
+    return seg.adjust_legs(rows, topo).select(*seg.segment_columns(topo))
+
+
 def segments_from_traces(traces: DataFrame, hour_offsets: DataFrame, devices: DataFrame, topo: Topology) -> DataFrame:
     """Complete traces as segment rows with the offset of their start hour (0 without samples, NULL without one that hour)."""
     rows = with_hourly_offset(seg.segment_rows(traces, topo), hour_offsets)
@@ -168,45 +203,56 @@ def paths(root: str) -> dict[str, str]:
 
 
 def start_segmentation_streams(spark, records_dir: str, data_dir: str, root: str,
-                               trigger: str = "5 seconds") -> list[StreamingQuery]:
+                               trigger: str = "5 seconds", clock_dir: str | None = None) -> list[StreamingQuery]:
     """Start the segmentation chain on a folder of arriving probe-record files.
 
     ``records_dir`` receives Parquet files of probe records; the path,
-    endpoints, devices and clock lines are read from ``data_dir``; the clock
-    lines anew for every batch of traces, so later samples count. Tables and
-    checkpoints go below ``root`` (see ``paths``). Returns the running
-    queries: late-record quarantine, traces, segments and incomplete-trace
-    quarantine; each can be stopped and restarted from its checkpoint.
+    endpoints and devices are read from ``data_dir``. With ``clock_dir``, clock
+    lines arrive there in the same way, the offset log is kept current from
+    them, and each trace takes the offset known when it is emitted. Without it,
+    the clock lines of ``data_dir`` are read anew for every batch of traces.
+    Tables and checkpoints go below ``root`` (see ``paths``). Returns the
+    running queries, each of which can be stopped and restarted from its
+    checkpoint: quarantine by capture time, traces, segments, incomplete
+    traces, live statistics, and the offset log.
     """
     from hoptrace.operators.labeling import address_roles
     from hoptrace.operators.offsets import hourly_offsets
     from hoptrace.sources.clocklogs import parse_clock_offsets
-    from hoptrace.sources.tables import SCHEMAS, read_table
+    from hoptrace.sources.tables import as_instants, read_table, SCHEMAS
 
     p = paths(root)
-    schema = SCHEMAS["probe_records"]
-    records = spark.readStream.schema(schema).parquet(records_dir).withColumn(
-        "written_at", F.col("written_at").cast("timestamp"))
-    path_steps = read_table(spark, data_dir, "path_steps")
-    devices = read_table(spark, data_dir, "devices")
+
+    def table(reader, name: str, folder: str, stored: str) -> DataFrame:
+        return as_instants(reader.schema(SCHEMAS[name]).parquet(folder), [stored])
+
+    def start(df: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
+        return run(df, p[name], p[f"{name}_checkpoint"], list(partition_by), available_now=False, processing_time=trigger)
+
+    path_steps, devices = read_table(spark, data_dir, "path_steps"), read_table(spark, data_dir, "devices")
     roles = address_roles(read_table(spark, data_dir, "endpoints"), devices)
     topo = Topology.from_table(path_steps)
-    queries = [
-        run(late_records(records), p["quarantine_late"], p["quarantine_late_checkpoint"],
-            available_now=False, processing_time=trigger),
-        run(trace_stream(records, path_steps, roles, topo), p["traces"], p["traces_checkpoint"],
-            available_now=False, processing_time=trigger),
-    ]
-
-    def finished(traces: DataFrame) -> DataFrame:
-        lines = read_table(traces.sparkSession, data_dir, "clock_lines")
-        return segments_from_traces(traces, hourly_offsets(parse_clock_offsets(lines), devices), devices, topo)
-
-    trace_schema = trace_stream(spark.read.schema(schema).parquet(records_dir).withColumn(
-        "written_at", F.col("written_at").cast("timestamp")), path_steps, roles, topo).schema
-    traces = spark.readStream.schema(trace_schema).parquet(p["traces"])
-    queries.append(run_upserts(traces, p["segments"], p["segments_checkpoint"], available_now=False,
-                               processing_time=trigger, finish=finished))
-    queries.append(run(incomplete_traces(traces, topo), p["quarantine_incomplete"],
-                       p["quarantine_incomplete_checkpoint"], available_now=False, processing_time=trigger))
+    records = table(spark.readStream, "probe_records", records_dir, "written_at")
+    queries, log_stream, log_schema = [start(late_records(records), "quarantine_late")], None, None
+    if clock_dir:
+        samples = offset_samples(table(spark.readStream, "clock_lines", clock_dir, "received_at"))
+        queries.append(start(samples, "offset_log", "date"))
+        log_schema = samples.schema
+        log_stream = spark.readStream.schema(log_schema).parquet(p["offset_log"])
+    traces = trace_stream(records, path_steps, roles, topo, clock_log=log_stream)
+    queries.append(start(traces, "traces"))
+
+    def finished(batch: DataFrame) -> DataFrame:
+        session = batch.sparkSession
+        if clock_dir:
+            return settled_segments(batch, session.read.schema(log_schema).parquet(p["offset_log"]), devices, topo)
+        lines = read_table(session, data_dir, "clock_lines")
+        return segments_from_traces(batch, hourly_offsets(parse_clock_offsets(lines), devices), devices, topo)
+
+    closed = spark.readStream.schema(traces.schema).parquet(p["traces"])
+    queries.append(run_upserts(closed, p["segments"], p["segments_checkpoint"], available_now=False, processing_time=trigger, finish=finished))
+    queries.append(start(incomplete_traces(closed, topo), "quarantine_incomplete"))
+    segment_schema = segments_from_traces(spark.createDataFrame([], traces.schema), spark.createDataFrame([], "ue_addr string, hour long, offset double"), devices, topo).schema
+    segments = spark.readStream.schema(segment_schema).parquet(os.path.join(p["segments"], "batch_id=*"))
+    queries.append(run_upserts(live_stats(segments), p["live"], p["live_checkpoint"], available_now=False, processing_time=trigger))
     return queries
