@@ -111,6 +111,17 @@ def capture_vantages(sightings: DataFrame) -> DataFrame:
     return times.where("rtt_ms IS NOT NULL")
 
 
+def nested_shares(times: DataFrame) -> DataFrame:
+    """One row per ping with radio, core and edge times: what each vantage adds to the next one inside it (ms)."""
+    def at(vantage: str):
+        return F.max(F.when(F.col("vantage") == vantage, F.col("rtt_ms"))).alias(vantage)
+
+    nested = times.groupBy("experiment", "icmp_id", "sequence", "payload_us").agg(at("device"), at("xran"), at("epc"), at("cloudlet"))
+    return nested.where("xran IS NOT NULL AND epc IS NOT NULL AND cloudlet IS NOT NULL").select(
+        "experiment", "icmp_id", "sequence", "payload_us", (F.col("device") - F.col("xran")).alias("device_share"),
+        (F.col("xran") - F.col("epc")).alias("xran_share"), (F.col("epc") - F.col("cloudlet")).alias("epc_share"), F.col("cloudlet").alias("cloudlet_rtt"))
+
+
 def experiment_capture_breakdown(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Split each experiment ping's round trip into device, radio, core and edge shares, straight from the captures.
 
@@ -123,11 +134,4 @@ def experiment_capture_breakdown(spark: SparkSession, data_dir: str, table: str
     if table:
         times.write.partitionBy("experiment").parquet(table)
         times = spark.read.schema(times.schema).parquet(table)
-
-    def at(vantage: str):
-        return F.max(F.when(F.col("vantage") == vantage, F.col("rtt_ms"))).alias(vantage)
-
-    nested = times.groupBy("experiment", "icmp_id", "sequence", "payload_us").agg(at("device"), at("xran"), at("epc"), at("cloudlet"))
-    return nested.where("xran IS NOT NULL AND epc IS NOT NULL AND cloudlet IS NOT NULL").select(
-        "experiment", "icmp_id", "sequence", "payload_us", (F.col("device") - F.col("xran")).alias("device_share"),
-        (F.col("xran") - F.col("epc")).alias("xran_share"), (F.col("epc") - F.col("cloudlet")).alias("epc_share"), F.col("cloudlet").alias("cloudlet_rtt"))
+    return nested_shares(times)
