@@ -29,6 +29,7 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                           ("doc_tokens", pa.int64()), ("ids", pa.binary()), ("size_class", pa.int32()), ("task", pa.int32()),
                           ("task_rank", pa.int64())])
+PLACED = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -128,21 +129,28 @@ def encode_pieces(docs: DataFrame, vocabulary: str, end_id: int, length: int, gr
     return docs.select("doc_id", "text").mapInArrow(encode, PIECES)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, length: int = 2048, grain: int = 16) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, length: int = 2048, grain: int = 16, with_ids: bool = True) -> DataFrame:
     """Pack all ``docs`` (doc_id, text) into sequences of at most ``length`` ids.
 
     Returns one row per piece: doc_id, start (ids of the document before it),
     length, ids_crc32, doc_tokens (ids of the document with ``end_id``),
     sequence_id, offset (its place in the sequence, from 0 without gaps) and
-    ids (little-endian unsigned 32-bit integers). ``grain`` is the width of a
+    ids (little-endian unsigned 32-bit integers; only ``with_ids``). ``grain`` is the width of a
     length class, a divisor of ``length``. A null text is empty and takes one
     id; repeated rows are packed each; other columns are not read; an empty
     table gives an empty table.
     """
     if length % grain:
         raise ValueError("grain must divide length")
-    spark = docs.sparkSession
     pieces = written(encode_pieces(docs, vocabulary, end_id, length, grain), "pieces")
+    # Places are found on rows without ids, so the ids are shuffled only once.
+    placed, key = place_pieces(pieces.drop("ids"), length, grain), ["size_class", "task", "task_rank"]
+    return placed.join(pieces.select(*key, "ids"), key).select(*PLACED, "ids") if with_ids else placed.select(*PLACED)
+
+
+def place_pieces(pieces: DataFrame, length: int, grain: int) -> DataFrame:
+    """Add sequence_id and offset to the ``pieces`` (size_class, task, task_rank, length)."""
+    spark = pieces.sparkSession
     counts = pieces.groupBy("size_class", "task").agg(F.count("*").alias("n"))
     histogram = {r["size_class"]: r["n"] for r in counts.groupBy("size_class").agg(F.sum("n").alias("n")).collect()}
     # At most length / grain classes and about twice as many patterns, however many documents there are.
@@ -156,10 +164,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, length: in
     sequence = F.col("first_sequence") + F.floor((F.col("rank") - F.col("from_rank")) / F.col("per_sequence"))
     earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "rank").rowsBetween(Window.unboundedPreceding, -1))
     return (placed.withColumn("sequence_id", sequence)
-            .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"))
+            .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))))
 
 
 def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
-    return pack_documents(documents(spark, data_dir), vocabulary_path(BYTE_VOCABULARY)).drop("ids")
+    return pack_documents(documents(spark, data_dir), vocabulary_path(BYTE_VOCABULARY), with_ids=False)
