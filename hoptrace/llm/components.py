@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                                                      F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("l"))
         links = written(small.select("l.*").filter("node != root").distinct(), "links")
     return links
+
+
+def local_roots(linked: np.ndarray) -> np.ndarray:
+    """The first row reachable from each row of a symmetric matrix of links."""
+    roots = np.arange(len(linked))
+    while True:
+        least = np.minimum(roots, np.where(linked, roots, len(linked)).min(axis=1, initial=len(linked)))
+        least = least[least]
+        if (least == roots).all():
+            return roots
+        roots = least

@@ -5,8 +5,9 @@ bucket keys; of every minimum only the low four bits are kept, packed into four
 longs. Documents that share a bucket are compared with its most central
 document: first by counting equal low bits, corrected for chance, then on the
 full shingle sets. Confirmed links are joined into groups. What is left in a
-bucket outside its main group is then compared with all the rest of it, so
-that no link is missed for want of a common centre.
+bucket outside its main group is then compared with all the rest of it on full
+sets, so that no link is missed for want of a common centre. That happens block
+by block inside the tasks, which pass on one edge per document, not all pairs.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrace.llm.components import connected_components
+from hoptrace.llm.components import connected_components, local_roots
 from hoptrace.llm.hashing import KNOWN_WORDS, WORD, chain_hash, mix
-from hoptrace.llm.tables import arrow_rows, documents, texts, written
+from hoptrace.llm.tables import arrow_rows, documents, runs, texts, written
 
 N_MINIMA, BAND, BITS = 64, 4, 4
 FACTORS = np.random.default_rng(64).integers(0, 2**31, N_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-PIECE = 1000  # documents of a bucket that one row is compared with at a time
+BLOCK = 500  # documents of a bucket that are compared at a time
 BROADCAST_IDS = 2_000_000  # at most 16 MB of document ids are sent to every executor
 SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("buckets", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
@@ -120,45 +121,91 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame, least_similarity: float) -
     return both.filter(looks_similar(least_similarity)).select("a", "b")
 
 
-def remaining_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, tried: DataFrame,
-                    percent: int, least_similarity: float) -> DataFrame:
-    """Pairs of a shared bucket that look similar, are in different groups and not in ``tried``: a, b.
+def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents of the buckets that hold several groups: bucket, doc_id and ``outside``, whether it is outside the main group.
 
-    Of each bucket, only documents outside its main group are compared with
-    the others, so a large group of variants costs nothing here. Large buckets
-    are compared in pieces. Sets whose sizes differ too much to share
-    ``percent`` of their union are left out.
+    Buckets of the same documents count once.
     """
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     known = groups.join(sizes, "root")
     known = known.select(F.col("node").alias("doc_id"), "root", "size").unionAll(sizes.select(F.col("root").alias("doc_id"), "root", "size"))
     grouped = (members.filter("n > 2").join(known, "doc_id", "left")
-               .select("doc_id", "bucket", "n", F.coalesce("root", "doc_id").alias("root"), F.coalesce("size", F.lit(0)).alias("size")))
-    mixed = (grouped.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .filter("low != high").select("bucket", F.col("main.root").alias("main")))
-    open_members = written(grouped.join(mixed, "bucket").join(signed.select("doc_id", "bits", "n_shingles"), "doc_id")
-                           .withColumn("pieces", F.expr(f"n div {PIECE} + 1")), "open-buckets")
-    left = open_members.filter("root != main").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"),
-        F.col("doc_id").alias("x"), F.col("root").alias("root_x"), F.col("bits").alias("bits_a"), F.col("n_shingles").alias("size_x"))
-    right = open_members.select(F.col("bucket").alias("bucket_y"), F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece_y"),
-                                F.col("doc_id").alias("y"), F.col("root").alias("root_y"), "main", F.col("bits").alias("bits_b"), F.col("n_shingles").alias("size_y"))
-    apart = (F.col("root_x") != F.col("root_y")) & ((F.col("root_y") == F.col("main")) | (F.col("x") < F.col("y")))
-    same_place = (F.col("bucket") == F.col("bucket_y")) & (F.col("piece") == F.col("piece_y"))
-    near_in_size = 100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y")
-    pairs = left.join(right, same_place & apart & near_in_size & looks_similar(least_similarity))
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-
-
-def confirm_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` of their union."""
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+               .select("doc_id", "bucket", F.coalesce("root", "doc_id").alias("root"), F.coalesce("size", F.lit(0)).alias("size")))
+    mixed = (grouped.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                           F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+             .filter("low != high").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.first("main.root").alias("main")))
+    return grouped.join(mixed.select("bucket", "main"), "bucket").select("bucket", "doc_id", (F.col("root") != F.col("main")).alias("outside"))
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each sorted set of ``left`` shares with each one of ``right``."""
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), 4096):
+        part = common[at:at + 4096]
+        has = [np.stack([np.isin(part, x, assume_unique=True) for x in side]).astype(np.float32) for side in (left, right)]
+        shared += has[0] @ has[1].T
+    return shared
+
+
+def remaining_links(members: DataFrame, groups: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the groups of a bucket: a, b.
+
+    Only documents outside a bucket's main group are compared with the others,
+    on full shingle sets, so a large group of variants costs little here. Large
+    buckets are compared in blocks; each block gives at most one link per
+    document, enough to join what belongs together.
+    """
+    found = written(open_members(members, groups), "open-buckets")
+    blocks = found.groupBy("bucket").agg(F.expr(f"count(*) div {BLOCK} + 1").alias("all_blocks"), F.expr(f"count_if(outside) div {BLOCK} + 1").alias("outside_blocks"))
+    placed = found.join(blocks, "bucket").withColumn("hash", F.xxhash64("doc_id"))
+
+    def dealt(rows: DataFrame, own: str, others: str, outer: bool) -> DataFrame:
+        own_block, every = F.pmod("hash", own).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias("other")
+        x, y = ("own", "other") if outer else ("other", "own")
+        return rows.select("bucket", "doc_id", own_block, every).select("bucket", F.col(x).alias("x"), F.col(y).alias("y"), "doc_id", F.lit(outer).alias("outer"))
+
+    both = dealt(placed.where("outside"), "outside_blocks", "all_blocks", True).unionAll(dealt(placed, "all_blocks", "outside_blocks", False))
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def one(group: pa.Table) -> Iterator[tuple]:
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
+            ids, outer = group.column("doc_id").to_numpy(), np.array(group.column("outer").to_pylist())
+            left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
+            if not left.size or not right.size:
+                return
+            shared = shared_counts([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
+            sizes = np.array([x.size for x in sets])
+            near = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+            linked = np.zeros((len(sets), len(sets)), bool)
+            linked[np.ix_(left, right)] = near
+            for a, b in zip(ids.tolist(), ids[local_roots(linked | linked.T)].tolist(), strict=True):
+                if a != b:
+                    yield min(a, b), max(a, b)
+
+        return arrow_rows((row for group in runs(batches, ("bucket", "x", "y")) for row in one(group)), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    keys = ["bucket", "x", "y"]
+    compared = both.join(shingle_sets(docs, found.select("doc_id").distinct(), shingle), "doc_id")
+    return compared.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long").distinct()
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """The full shingle sets of the ``wanted`` documents: doc_id and shingles, 8 bytes each."""
+    wanted = written(wanted, "wanted")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return arrow_rows(((doc_id, shingle_set(text, shingle).tobytes()) for doc_id, text in texts(batches)),
                           pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())]))
 
+    return written(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(shingles, "doc_id long, shingles binary"), "shingles")
+
+
+def confirm_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets share at least ``percent`` of their union."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -168,7 +215,7 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int)
                 linked.append(100 * shared >= percent * (x.size + y.size - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    sets = written(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(shingles, "doc_id long, shingles binary"), "shingles")
+    sets = shingle_sets(docs, wanted, shingle)
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -186,14 +233,14 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     filled = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = written(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id")), "sets")
     distinct = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    # Four standard errors of the estimate are allowed for.
-    margin = 4 * (percent / 100 * (1 - percent / 100) / N_MINIMA) ** 0.5
+    # Five standard errors of the estimate are allowed for.
+    margin = 5 * (percent / 100 * (1 - percent / 100) / N_MINIMA) ** 0.5
     members = bucket_members(distinct)
     pairs = written(likely_pairs(central_pairs(members), distinct, percent / 100 - margin), "pairs")
     groups = connected_components(confirm_pairs(pairs, docs, shingle, percent))
-    more = written(remaining_pairs(members, groups, distinct, pairs, percent, percent / 100 - margin), "more-pairs")
+    more = written(remaining_links(members, groups, docs, shingle, percent), "more-links")
     if not more.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").unionAll(confirm_pairs(more, docs, shingle, percent)))
+        groups = connected_components(groups.toDF("a", "b").unionAll(more))
     roots = sets.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select("set_id", "n_shingles", F.coalesce("root", "first_id").alias("root"))
     return signed.join(roots, ["set_id", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))

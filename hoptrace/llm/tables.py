@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,23 @@ def arrow_rows(rows: Iterable[tuple], schema: pa.Schema, most_bytes: int = 8_000
             held, size = [], 0
     if held:
         yield batch()
+
+
+def runs(batches: Iterable[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Consecutive rows of equal ``keys``, a table each; a run may span batches."""
+    held: list[pa.RecordBatch] = []
+    current = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(k).to_numpy() for k in keys]
+        changes = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+        for start, end in zip([0, *changes.tolist()], [*changes.tolist(), len(batch)], strict=True):
+            key = tuple(int(c[start]) for c in columns)
+            if held and key != current:
+                yield pa.Table.from_batches(held)
+                held = []
+            current = key
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)

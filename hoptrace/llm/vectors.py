@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrace.llm.components import connected_components
+from hoptrace.llm.components import connected_components, local_roots
 from hoptrace.llm.hashing import mix
-from hoptrace.llm.tables import arrow_rows, written
+from hoptrace.llm.tables import arrow_rows, runs, written
 
 TABLES = 8
 ROTATIONS = 3
@@ -90,17 +90,6 @@ def hash_vectors(classes: DataFrame, hashes: int) -> DataFrame:
     return classes.select("id", "label", "vector").mapInArrow(keys, "id long, bucket long").distinct()
 
 
-def local_roots(linked: np.ndarray) -> np.ndarray:
-    """The first row reachable from each row of a symmetric matrix of links."""
-    roots = np.arange(len(linked))
-    while True:
-        least = np.minimum(roots, np.where(linked, roots, len(linked)).min(axis=1, initial=len(linked)))
-        least = least[least]
-        if (least == roots).all():
-            return roots
-        roots = least
-
-
 def compare_groups(members: DataFrame, least_cosine: float) -> DataFrame:
     """Compare all vectors of each ``grp`` of ``members`` (grp, id, label, vector, n).
 
@@ -140,26 +129,6 @@ def compare_groups(members: DataFrame, least_cosine: float) -> DataFrame:
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, COMPARED)
 
 
-def runs(batches: Iterable[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
-    """Consecutive rows of equal ``keys``, a table each; a run may span batches."""
-    held: list[pa.RecordBatch] = []
-    current = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        columns = [batch.column(k).to_numpy() for k in keys]
-        changes = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
-        for start, end in zip([0, *changes.tolist()], [*changes.tolist(), len(batch)], strict=True):
-            key = tuple(int(c[start]) for c in columns)
-            if held and key != current:
-                yield pa.Table.from_batches(held)
-                held = []
-            current = key
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def group_near_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     """Group ``vectors`` (vec_id, embedding, label) of equal label whose cosine is at least ``least_cosine``.
 
