@@ -25,6 +25,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 LETTER = re.compile("[A-Za-z]")
+UUID = re.compile("[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Words, numbers and versions, joined by signs; letters and digits in turn, as in random keys, don't fit.
 IDENTIFIER = "^[+/_-]*([A-Za-z]+[0-9]{0,4}|[0-9]{1,8}[a-z]{0,2})([+/_-]+([A-Za-z]+[0-9]{0,4}|[0-9]{1,8}[a-z]{0,2}))*[+/_-]*$"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
@@ -46,24 +47,32 @@ def labelled_samples(docs: DataFrame, n_docs: int = 20_000) -> DataFrame:
     share = min(1.0, n_docs / max(docs.count(), 1))
     chosen = docs.filter("text IS NOT NULL").filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) < int(share * 2**30)).select("text")
     shapes = f"(?i:{ASSIGN.pattern})|{ACCESS.pattern}|{HEX.pattern}"
-    found = chosen.select(F.explode(F.split(F.regexp_replace("text", shapes, " "), r"[^A-Za-z0-9+/_-]+")).alias("sample"))
-    words = found.filter(F.length("sample") >= 4).filter(F.col("sample").rlike(IDENTIFIER))
+    found = chosen.select(F.split(F.regexp_replace("text", shapes, " "), r"[^A-Za-z0-9+/_-]+").alias("words")).selectExpr(
+        "inline(transform(words, (w, i) -> struct(w AS sample, get(words, i + 1) AS next)))")
+    named = found.filter(F.length("sample") >= 4).filter(F.col("sample").rlike(IDENTIFIER))
+    words = named.select("sample")
     # One word in eight, with a date, a version and a number of its own.
     drawn = "xxhash64(sample, 'joined')"
     day = f"date_add(DATE'1990-01-01', int(pmod({drawn}, 16000)))"
     names = f"""transform(array('/', '_', '-', '+'), sign -> concat_ws(sign, sample, sample, concat('v', pmod({drawn}, 30)),
         concat(sample, pmod({drawn}, 100)), date_format({day}, 'yyyyMMdd'), translate(string({day}), '-', sign), sample))"""
-    joined = words.filter("sample RLIKE '^[A-Za-z]+$' AND pmod(xxhash64(sample), 8) = 0").select(F.explode(F.expr(names)).alias("sample"))
+    alone = named.filter("sample RLIKE '^[A-Za-z]+$'")
+    joined = alone.filter("pmod(xxhash64(sample), 8) = 0").select(F.explode(F.expr(names)).alias("sample"))
+    # Names of classes, functions and constants, from words that follow each other.
+    cased = """array(concat(lower(sample), initcap(next), initcap(sample)), concat(initcap(next), upper(left(sample, 3)), initcap(next)),
+        concat_ws('_', upper(sample), upper(next), upper(sample)))"""
+    in_code = alone.filter("next RLIKE '^[A-Za-z]+$' AND pmod(xxhash64(sample, next), 8) = 0").select(F.explode(F.expr(cased)).alias("sample"))
     digest = F.sha2("text", 256)
     encoded = F.array(digest, F.upper(F.md5("text")), F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(F.sha1("text"))), "+/=", "-_"))
-    return words.unionAll(joined).withColumn("random", F.lit(False)).unionAll(chosen.select(F.explode(encoded).alias("sample"), F.lit(True).alias("random")))
+    return words.unionAll(joined).unionAll(in_code).withColumn("random", F.lit(False)).unionAll(chosen.select(F.explode(encoded).alias("sample"), F.lit(True).alias("random")))
 
 
-def train_ratio(samples: DataFrame) -> np.ndarray:
+def train_ratio(samples: DataFrame, lean: float = 0.03) -> np.ndarray:
     """Per pair of characters, log P(second | first) under random minus ordinary.
 
-    After a first character seldom seen, P leans on how common the second one
-    is by itself. The counts that reach the driver are bounded by the alphabet,
+    P leans on how common the second character is by itself: by the share
+    ``lean``, so that a pair missing in the samples doesn't decide alone, and
+    further after a first character seldom seen. The counts that reach the driver are bounded by the alphabet,
     not by the samples. Characters outside the alphabet are ignored; without
     samples the ratio is 0 everywhere.
     """
@@ -75,8 +84,9 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
     for row in counts.filter("pair RLIKE '^[A-Za-z0-9+/_-]{2}$'").collect():
         seen[int(row["random"]), ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] += row["count"]
     common = seen.sum(axis=1, keepdims=True) + 1
-    seen += len(ALPHABET) * common / common.sum(axis=2, keepdims=True)
-    chance = np.log(seen / seen.sum(axis=2, keepdims=True))
+    common /= common.sum(axis=2, keepdims=True)
+    seen += len(ALPHABET) * common
+    chance = np.log((1 - lean) * seen / seen.sum(axis=2, keepdims=True) + lean * common)
     return chance[1] - chance[0]
 
 
@@ -99,8 +109,8 @@ def find_spans(text: str, ratio: np.ndarray | None = None, least_score: float =
     if ratio is not None:
         known = sorted(spans)
         for m in CANDIDATE.finditer(text):
-            # Long numbers (cards, phones) are no secrets of this kind.
-            if LETTER.search(m[0]) and score(m[0], ratio) >= least_score and not any(s < m.end() and m.start() < e for s, e, _ in known):
+            # Long numbers (cards, phones) and UUIDs are no secrets of this kind.
+            if LETTER.search(m[0]) and not UUID.fullmatch(m[0]) and score(m[0], ratio) >= least_score and not any(s < m.end() and m.start() < e for s, e, _ in known):
                 spans.append((m.start(), m.end(), "random"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

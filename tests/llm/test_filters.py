@@ -83,6 +83,24 @@ def test_random_strings_are_told_from_words(spark):
             assert not secrets.find_spans(name, ratio), name
 
 
+def test_names_in_code_are_no_secrets(spark):
+    import random
+    import uuid
+
+    docs = spark.createDataFrame([(i, made_up_text(i, 200)) for i in range(60)], "doc_id long, text string")
+    ratio = secrets.train_ratio(secrets.labelled_samples(docs))
+    draw = random.Random(6)
+    # Made-up names of functions, classes and constants, of words that are not in the documents.
+    for _ in range(200):
+        words = ["".join(draw.choice(["ra", "to", "mi", "sel", "vun"]) for _ in range(3)) for _ in range(4)]
+        pascal = "".join(w.title() for w in words)
+        for name in (pascal, pascal[0].lower() + pascal[1:], "_".join(words).upper(), str(uuid.UUID(int=draw.getrandbits(128)))):
+            assert not secrets.find_spans(name, ratio), name
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(draw.choices(letters, k=20)) for _ in range(300)]  # made-up keys
+    assert sum(bool(secrets.find_spans(k, ratio)) for k in keys) > 290
+
+
 def test_masking_keeps_rows_and_columns(spark, odd_docs, no_docs):
     ratio = secrets.train_ratio(secrets.labelled_samples(no_docs))
     added = spark.createDataFrame([(200, "my password=hunter22 ok", None, None, 1, None)], odd_docs.schema)  # made up
