@@ -8,9 +8,11 @@ RTTs give each segment's share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hoptrace.operators.common import materialize, unpivot_columns
+from hoptrace.operators.quantiles import exact_quantiles
 from hoptrace.operators.ranking import group_positions
 from hoptrace.plans.context import context
 from hoptrace.sources import captures as cap
@@ -19,6 +21,7 @@ from hoptrace.sources import captures as cap
 XRAN_VANTAGE_ADDR = "172.16.5.40"
 CORE_PROBE = "waterspout"
 EDGE_PROBE = "cloudlet"
+SHARES = ["device_share", "xran_share", "epc_share", "cloudlet_rtt"]
 PING_TIME_PATTERN = r"time=([0-9.]+) ms"
 
 
@@ -135,3 +138,38 @@ def experiment_capture_breakdown(spark: SparkSession, data_dir: str, table: str
         times.write.partitionBy("experiment").parquet(table)
         times = spark.read.schema(times.schema).parquet(table)
     return nested_shares(times)
+
+
+def share_effects(shares: DataFrame) -> DataFrame:
+    """Per experiment and share of ``shares`` (ms): its values, their median, and how often they exceed other experiments' values.
+
+    ``higher`` is the fraction of pairs, of a value here and a value elsewhere,
+    in which the one here is larger; equal ones (in whole µs) count half. It
+    follows from ranks, so no pair is ever formed.
+    """
+    key = ["experiment", "share"]
+    values = materialize(unpivot_columns(shares, ["experiment"], SHARES, "share", "ms"))
+    counts = values.where("ms IS NOT NULL").groupBy(*key, F.round(F.col("ms") * 1000).cast("long").alias("us")).agg(F.count(F.lit(1)).alias("n"))
+
+    # Values below each value, counted inside its millisecond first, so that no task sorts all values of a share.
+    same = counts.groupBy("share", F.floor(F.col("us") / 1000).alias("block"), "us").agg(F.sum("n").alias("same"))
+    blocks = same.groupBy("share", "block").agg(F.sum("same").alias("size"))
+    by_share, below = Window.partitionBy("share"), (Window.unboundedPreceding, -1)
+    blocks = blocks.select("share", "block", F.coalesce(F.sum("size").over(by_share.orderBy("block").rowsBetween(*below)), F.lit(0)).alias("before"),
+                           F.sum("size").over(by_share).alias("total"))
+    inside = F.coalesce(F.sum("same").over(Window.partitionBy("share", "block").orderBy("us").rowsBetween(*below)), F.lit(0))
+    ranks = same.withColumn("inside", inside).join(blocks, ["share", "block"]).select(
+        "share", "us", "total", (2 * (F.col("before") + F.col("inside")) + F.col("same")).cast("decimal(19,0)").alias("rank2"))
+
+    n = F.col("n").cast("decimal(18,0)")
+    sums = counts.join(ranks, ["share", "us"]).groupBy(*key).agg(F.sum(n * F.col("rank2")).alias("ranks"), F.sum("n").alias("n"), F.max("total").alias("total"))
+    # Pairs within the experiment take n * n of twice the wins.
+    wins, pairs = (F.col("ranks") - n * n).cast("double"), F.col("n").cast("double") * (F.col("total") - F.col("n"))
+    higher = sums.select(*key, F.when(pairs > 0, wins / (2 * F.when(pairs > 0, pairs))).alias("higher"))
+    medians = exact_quantiles(values, key, "ms", {"median_ms": 0.5}).drop("_n")
+    return values.groupBy(*key).agg(F.count("ms").alias("pings")).join(medians, key, "left").join(higher, key, "left").select(*key, "pings", "median_ms", "higher")
+
+
+def experiment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which experiments changed which part of the path: every share of an experiment's round trips against all other experiments."""
+    return share_effects(experiment_capture_breakdown(spark, data_dir))

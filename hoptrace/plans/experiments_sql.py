@@ -66,3 +66,18 @@ nested AS (
 SELECT experiment, icmp_id, sequence, payload_us, d - x AS device_share, x - e AS xran_share, e - c AS epc_share, c AS cloudlet_rtt
 FROM nested WHERE x IS NOT NULL AND e IS NOT NULL AND c IS NOT NULL
 """
+
+EXPERIMENT_EFFECTS_SQL = f"""
+WITH shares AS ({EXPERIMENT_CAPTURE_BREAKDOWN_SQL}),
+long AS (
+    SELECT experiment, unnest(['device_share', 'xran_share', 'epc_share', 'cloudlet_rtt']) AS share,
+           unnest([device_share, xran_share, epc_share, cloudlet_rtt]) AS ms FROM shares
+),
+counts AS (SELECT experiment, share, CAST(round(ms * 1000) AS BIGINT) AS us, count(*) AS n FROM long WHERE ms IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT a.experiment, a.share, sum(a.n * b.n * CASE WHEN a.us > b.us THEN 1.0 WHEN a.us = b.us THEN 0.5 ELSE 0.0 END) / sum(a.n * b.n) AS higher
+    FROM counts a JOIN counts b ON b.share = a.share AND b.experiment <> a.experiment GROUP BY ALL
+)
+SELECT l.experiment, l.share, count(l.ms) AS pings, median(l.ms) AS median_ms, any_value(c.higher) AS higher
+FROM long l LEFT JOIN compared c ON c.experiment = l.experiment AND c.share = l.share GROUP BY l.experiment, l.share
+"""
