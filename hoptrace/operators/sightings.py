@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptrace.operators.common import materialize
-
 SECOND_US = 1_000_000
 
 
@@ -18,19 +16,14 @@ def near_predecessor(df: DataFrame, keys: Sequence[str], t: str, within_us: int,
 
     Rows are partitioned by (keys, time bucket) so a busy link spreads over
     many tasks (a one-second bucket of one link bounds a task by the link's
-    packet rate); a bucket's first row looks up the last time of the adjacent
-    earlier bucket through a small per-bucket summary. Gaps reaching past an
-    empty bucket are at least a bucket wide and come out NULL.
+    packet rate). The last ``within_us`` of each bucket are also sent to the next
+    one, whose first rows may follow them closely. A longer gap across buckets
+    may come out NULL.
     """
     width = max(bucket_us, within_us)
-    keys = list(keys)
-    kb = keys + ["_bucket"]
-    rows = df.where(F.col(t).isNotNull()).withColumn("_bucket", F.floor(F.col(t) / F.lit(width)).cast("long"))
-    rows = rows.withColumn("_prev", F.lag(t).over(Window.partitionBy(*kb).orderBy(t)))
-    # Feeds both the per-bucket summary and the join below: write once, keeping the partitioning.
-    rows = materialize(rows)
-    last = rows.groupBy(*kb).agg(F.max(t).alias("_prev_bucket_last")).withColumn("_bucket", F.col("_bucket") + 1)
-    joined = rows.join(last, kb, "left")
-    return joined.withColumn(out, F.col(t) - F.coalesce("_prev", "_prev_bucket_last")).drop(
-        "_bucket", "_prev", "_prev_bucket_last"
-    )
+    bucket = F.floor(F.col(t) / F.lit(width)).cast("long")
+    at_end = (bucket + 1) * width - F.col(t) <= within_us
+    buckets = F.when(at_end, F.array(bucket, bucket + 1)).otherwise(F.array(bucket))
+    rows = df.where(F.col(t).isNotNull()).select("*", F.posexplode(buckets).alias("_copy", "_bucket"))
+    previous = F.lag(t).over(Window.partitionBy(*keys, "_bucket").orderBy(t))
+    return rows.withColumn(out, F.col(t) - previous).where("_copy = 0").drop("_copy", "_bucket")

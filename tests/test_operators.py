@@ -253,3 +253,14 @@ def test_group_positions_number_rows_like_row_number(spark):
         expected = sorted((a, b) for g, a, b in rows if g == group)
         assert [p for p, _, _ in mine] == list(range(1, len(expected) + 1))
         assert [(a, b) for _, a, b in mine] == expected
+
+
+def test_short_gaps_are_found_across_buckets(spark):
+    from hoptrace.operators.sightings import near_predecessor
+
+    # Made-up times of two links around the turn of a second; a null link is one of its own.
+    times = {"a": [0, 950_000, 1_040_000, 1_040_000, 2_500_000], "b": [999_999, 1_000_000, 3_000_000], None: [1_999_990, 2_000_010]}
+    rows = spark.createDataFrame([(link, t) for link, ts in times.items() for t in ts], "link string, t long")
+    found = {(r.link, r.t, r._gap) for r in near_predecessor(rows, ["link"], "t", 100_000).where("_gap < 100000").collect()}
+    assert found == {("a", 1_040_000, 90_000), ("a", 1_040_000, 0), ("b", 1_000_000, 1), (None, 2_000_010, 20)}
+    assert near_predecessor(rows, ["link"], "t", 100_000).count() == 10
