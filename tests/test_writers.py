@@ -31,6 +31,21 @@ def test_ingest_quarantines_bad_rows_and_rerun_adds_nothing(spark):
     assert reasons == ["bad_epoch", "bad_sequence"]
 
 
+def test_ingest_reads_only_the_days_of_new_records(spark):
+    day = 86_400_000_000
+    table, quarantine = _fresh("records"), _fresh("quarantine")
+    first = b.trace(b.BASE_US) + b.trace(b.BASE_US + day, seq=2)
+    ingest.ingest_probe_records(spark, b.write_tables(spark, first), table, quarantine)
+    later = b.write_tables(spark, first[8:] + b.trace(b.BASE_US + 2 * day, seq=3))
+    records = spark.read.parquet(os.path.join(later, "probe_records.parquet"))
+    days = ingest.capture_days(records)
+    assert sorted(str(d) for d in days) == ["2023-03-03", "2023-03-04"]
+    plan = ingest._not_stored(ingest.loaded_records(records), table, ingest.LOADED_COLUMNS, days)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan or "PartitionFilters: [day" in plan
+    ingest.ingest_probe_records(spark, later, table, quarantine)
+    assert spark.read.parquet(table).count() == 24
+
+
 def test_retention_writes_a_new_location_and_keeps_the_source(spark):
     old = b.trace(b.BASE_US)
     folder = b.write_tables(spark, old)
