@@ -10,8 +10,8 @@ Segmentation runs as a chain of queries:
    count, nor do rows captured well after they were stored (a broken clock) or
    without a capture time; they go to a quarantine table with the reason. They
    are taken out before the watermark, so one of them can't end other traces.
-2. ``traces``: the other rows, with exact repeats dropped, are labelled with
-   the path and grouped per (flow, sequence) into session windows (gap 5 s,
+2. ``traces``: the other rows are labelled with the path and, with repeats
+   dropped, grouped per (flow, sequence) into session windows (gap 5 s,
    the same rule as the batch job). A trace is emitted once the watermark
    passes its end, so it can no longer change.
 3. ``segments``: complete traces get the device clock offset of their hour
@@ -91,9 +91,10 @@ def trace_stream(records: DataFrame, path_steps: DataFrame, roles: DataFrame, to
     of ``clock_log``, a trace also waits until the log has passed that time.
     """
     timed = records.withColumn("t", epoch_to_us("epoch")).where(time_fault(late_after_us).isNull())
-    on_time = with_event_time(timed).dropDuplicatesWithinWatermark(PROBE_RECORD_COLUMNS)
-    columns = ["probe", "src", "dst", "flow", "sequence", "t", "event_ts"]
-    labelled = label_steps(on_time.select(*columns), path_steps, roles, keep_unmatched=False).select(*columns, "step")
+    columns = ["flow", "sequence", "step", "t", "event_ts", "probe", "src"]
+    on_time = with_event_time(timed).select("probe", "src", "dst", "flow", "sequence", "t", "event_ts")
+    # Sightings that are alike in what a trace is made of are repeats; the state holds nothing else of them.
+    labelled = label_steps(on_time, path_steps, roles, keep_unmatched=False).select(*columns).dropDuplicatesWithinWatermark(columns)
     if clock_log is not None:
         labelled = labelled.unionByName(clock_progress(clock_log, labelled))
     first = topo.first.step
