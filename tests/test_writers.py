@@ -121,3 +121,17 @@ def test_exports_have_a_folder_per_measurement_and_snapshots_keep_types(spark):
     assert {r["rows"] for r in storage.snapshot_tables(spark, folder, copies, "2023-03-02").collect()} == {0, 1, 5, 8}
     source, copy = (spark.read.parquet(f"{p}") for p in (f"{folder}/probe_records.parquet", f"{copies}/2023-03-02/probe_records"))
     assert source.schema == copy.schema and copy.exceptAll(source).isEmpty()
+
+
+def test_a_task_reads_a_bounded_part_of_a_stored_table(spark):
+    from hoptrace.sources.tables import SCAN_BYTES, read_table
+
+    folder = b.write_tables(spark, b.trace(b.BASE_US))
+    key, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for given, kept in (("128m", str(SCAN_BYTES)), ("1m", "1m")):
+            spark.conf.set(key, given)
+            read_table(spark, folder, "probe_records")
+            assert spark.conf.get(key).removesuffix("b") == kept
+    finally:
+        spark.conf.set(key, before)
