@@ -14,24 +14,27 @@ quantile from distributed pieces:
 4. inside each (group, bucket), a running count over the sorted values gives
    every distinct value its rank range;
 5. for each requested quantile, position p·(n−1) lies between two order
-   statistics; a broadcast of those (group, rank) targets picks them out.
+   statistics; the values whose rank range holds one of them are picked out.
 
 The result equals ``percentile`` / ``median`` exactly; only the work layout
-differs. The per-group side tables (edges, bucket starts, targets) grow with
-the number of groups, so they carry no broadcast hint: adaptive execution
-broadcasts them when their measured size is small and shuffles otherwise.
+differs. The per-group side tables (edges, bucket starts) grow with the number
+of groups, so they carry no broadcast hint: adaptive execution broadcasts them
+when their measured size is small and shuffles otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptrace.operators.common import materialize
 
 BUCKETS = 64
+SHARES = 8
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],
@@ -45,9 +48,11 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dic
     edges = counts.groupBy(*g).agg(
         F.percentile_approx("_v", [step * i for i in range(1, buckets)], 10 * buckets).alias("_edges")
     )
-    bucketed = counts.join(edges, g, "left").withColumn(
+    # Each group's edges come once per share of its values, so a large group doesn't meet them in one task.
+    edges = edges.withColumn("_share", F.explode(F.array(*map(F.lit, range(SHARES)))))
+    bucketed = counts.withColumn("_share", F.pmod(F.hash("_v"), F.lit(SHARES))).join(edges, g + ["_share"], "left").withColumn(
         "_b", F.size(F.filter("_edges", lambda e: e < F.col("_v")))
-    ).drop("_edges")
+    ).drop("_edges", "_share")
 
     totals = bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_t"))
     by_group = Window.partitionBy(*g)
@@ -60,24 +65,19 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dic
     inside = Window.partitionBy(*g, "_b").orderBy("_v")
     ranked = bucketed.withColumn("_end_in", F.sum("_c").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     ranked = ranked.join(starts, g + ["_b"]).select(
-        *g, "_v", (F.col("_before") + F.col("_end_in") - F.col("_c")).alias("_lo_rank"),
+        *g, "_v", "_n", (F.col("_before") + F.col("_end_in") - F.col("_c")).alias("_lo_rank"),
         (F.col("_before") + F.col("_end_in")).alias("_hi_rank"),
     )
 
-    totals_per_group = starts.select(*g, "_n").distinct()
-    wanted = []
-    for name, p in probs.items():
-        pos = F.lit(p) * (F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("_q"), F.lit("lo").alias("_side"), F.floor(pos).alias("_rank")))
-        wanted.append(F.struct(F.lit(name).alias("_q"), F.lit("hi").alias("_side"), F.ceil(pos).alias("_rank")))
-    targets = totals_per_group.select(*g, "_n", F.explode(F.array(*wanted)).alias("_w")).select(*g, "_n", "_w.*")
-    hits = ranked.join(targets, g).where(
-        (F.col("_rank") >= F.col("_lo_rank")) & (F.col("_rank") < F.col("_hi_rank"))
-    )
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("_lo_rank")) & (rank < F.col("_hi_rank"))
+
+    places = {name: F.lit(p) * (F.col("_n") - 1) for name, p in probs.items()}
+    hits = ranked.where(reduce(or_, [holds(side(pos)) for pos in places.values() for side in (F.floor, F.ceil)]))
     aggs = [F.first("_n").alias("_n")]
     for name, p in probs.items():
-        lo = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "lo"), F.col("_v")))
-        hi = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "hi"), F.col("_v")))
+        lo = F.max(F.when(holds(F.floor(places[name])), F.col("_v")))
+        hi = F.max(F.when(holds(F.ceil(places[name])), F.col("_v")))
         pos = F.lit(p) * (F.first("_n") - 1)
         # The same arithmetic as Spark's percentile, so results are identical.
         blend = (F.ceil(pos) - pos) * lo + (pos - F.floor(pos)) * hi

@@ -205,6 +205,17 @@ def test_exact_quantiles_match_interpolated_percentiles(spark):
             assert abs(got[group][name] - float(np.percentile(vals, p * 100))) < 1e-9
 
 
+def test_exact_quantiles_join_no_large_group_in_one_task(spark):
+    import re
+
+    from hoptrace.operators.quantiles import exact_quantiles
+
+    df = spark.range(1000).selectExpr("id % 2 AS g", "id AS v")
+    plan = exact_quantiles(df, ["g"], "v", {"p50": 0.5})._jdf.queryExecution().optimizedPlan().toString()
+    joins = re.findall(r"Join .*", plan)
+    assert joins and all("_b#" in j or "_share#" in j for j in joins)
+
+
 def test_row_shift_operators_agree_with_the_segment_legs(spark):
     from hoptrace.operators import windows
 
