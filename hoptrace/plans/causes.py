@@ -12,14 +12,21 @@ from hoptrace.plans.diagnostics import device_attributes
 from hoptrace.plans.segmentation import segments_of
 
 SLOW_FACTOR = 2
+BUSY_DEVICE = 100_000  # traces
 COMPARED = {"rtt": "median_rtt_ms", "ue_xran_adjust": "median_up_ms", "xran_ue_adjust": "median_down_ms"}
 
 
-def device_medians(segments: DataFrame, columns: list[str]) -> DataFrame:
-    """Per device address, the exact median of each column as ``m_<column>``; a monitor's many traces are no group of one task."""
-    long = unpivot_columns(segments, ["ue_addr"], columns)
+def device_medians(segments: DataFrame, columns: list[str], most: int = BUSY_DEVICE) -> DataFrame:
+    """Per device address, the exact median of each column as ``m_<column>``.
+
+    A device with over ``most`` traces, such as a monitor, is no group of one
+    task; there are few of these. All others take one aggregation.
+    """
+    busy = F.broadcast(segments.groupBy("ue_addr").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("ue_addr"))
+    usual = segments.join(busy, "ue_addr", "left_anti").groupBy("ue_addr").agg(*[F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in columns])
+    long = unpivot_columns(segments.join(busy, "ue_addr", "left_semi"), ["ue_addr"], columns)
     medians = exact_quantiles(long, ["ue_addr", "leg"], "value", {"median": 0.5})
-    return medians.groupBy("ue_addr").agg(*[F.max(F.when(F.col("leg") == c, F.col("median"))).alias(f"m_{c}") for c in columns])
+    return usual.unionByName(medians.groupBy("ue_addr").agg(*[F.max(F.when(F.col("leg") == c, F.col("median"))).alias(f"m_{c}") for c in columns]))
 
 
 def slow_trace_causes(spark: SparkSession, data_dir: str, factor: float = SLOW_FACTOR) -> DataFrame:

@@ -75,3 +75,11 @@ def test_captures_split_pings_of_devices_that_share_an_identifier(spark):
     sightings = spark.createDataFrame(rows, "experiment string, probe string, tunnelled boolean, icmp_type int, icmp_id int, sequence string, payload_us long, ts_us long")
     found = {r.payload_us: tuple(r)[4:] for r in nested_shares(capture_vantages(sightings)).collect()}
     assert found == {100: (28.0, 3.0, 8.0, 1.0), 200: (None, 3.0, 8.0, 2.0)}
+
+
+def test_busy_and_other_devices_have_exact_medians(spark):
+    rows = [("busy", v, 2 * v) for v in (1, 2, 4, 9, 10, 30)] + [("quiet", v, None) for v in (3, 8)]
+    segments = spark.createDataFrame(rows, "ue_addr string, rtt long, leg long")
+    for most in (1, 3, 100):
+        found = {r["ue_addr"]: (r["m_rtt"], r["m_leg"]) for r in causes.device_medians(segments, ["rtt", "leg"], most).collect()}
+        assert found == {"busy": (6.5, 13.0), "quiet": (5.5, None)}
