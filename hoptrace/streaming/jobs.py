@@ -10,10 +10,11 @@ Segmentation runs as a chain of queries:
    count, nor do rows captured well after they were stored (a broken clock) or
    without a capture time; they go to a quarantine table with the reason. They
    are taken out before the watermark, so one of them can't end other traces.
-2. ``traces``: the other rows are labelled with the path and, with repeats
-   dropped, grouped per (flow, sequence) into session windows (gap 5 s,
-   the same rule as the batch job). A trace is emitted once the watermark
-   passes its end, so it can no longer change.
+2. ``traces``: the other rows are labelled with the path and grouped per
+   (flow, sequence) into session windows (gap 5 s, the same rule as the batch
+   job). An open trace holds one time for each step, so repeats are dropped
+   on arrival and need no state of their own. A trace is emitted once the
+   watermark passes its end, so it can no longer change.
 3. ``segments``: complete traces get the device clock offset of their hour
    and are appended to the segments table; incomplete ones go to quarantine
    with their missing steps.
@@ -91,21 +92,21 @@ def trace_stream(records: DataFrame, path_steps: DataFrame, roles: DataFrame, to
     of ``clock_log``, a trace also waits until the log has passed that time.
     """
     timed = records.withColumn("t", epoch_to_us("epoch")).where(time_fault(late_after_us).isNull())
-    columns = ["flow", "sequence", "step", "t", "event_ts", "probe", "src"]
     on_time = with_event_time(timed).select("probe", "src", "dst", "flow", "sequence", "t", "event_ts")
-    # Sightings that are alike in what a trace is made of are repeats; the state holds nothing else of them.
-    labelled = label_steps(on_time, path_steps, roles, keep_unmatched=False).select(*columns).dropDuplicatesWithinWatermark(columns)
+    labelled = label_steps(on_time, path_steps, roles, keep_unmatched=False).select("flow", "sequence", "step", "t", "event_ts", "probe", "src")
     if clock_log is not None:
         labelled = labelled.unionByName(clock_progress(clock_log, labelled))
     first = topo.first.step
+    # Each of these is a smallest, largest or any value, so a repeated sighting is dropped where it meets its trace.
     aggs = [F.min(F.when(F.col("step") == s, F.col("t"))).alias(topo.step_column(s)) for s in topo.step_ids]
     aggs.append(F.min(F.when(F.col("step") == first, F.struct("t", "src"))).alias("_first"))
     aggs += [F.min("t").alias("trace_start"), (F.max("t") + SETTLED_US).alias("emit_us")]
-    aggs.append(F.collect_set("probe").alias("probes_seen"))
+    aggs += [F.bool_or(F.col("probe") == p).alias(f"_seen{i}") for i, p in enumerate(topo.probes)]
     grouped = labelled.groupBy("flow", "sequence", F.session_window("event_ts", TRACE_GAP).alias("session")).agg(*aggs)
+    seen = F.array_compact(F.array(*[F.when(F.col(f"_seen{i}"), F.lit(p)) for i, p in enumerate(topo.probes)]))
     return grouped.select(
         "flow", "sequence", "trace_start", *[topo.step_column(s) for s in topo.step_ids],
-        F.col("_first.src").alias("ue_addr"), F.array_sort("probes_seen").alias("probes_seen"), "emit_us",
+        F.col("_first.src").alias("ue_addr"), seen.alias("probes_seen"), "emit_us",
     )
 
 

@@ -9,8 +9,10 @@ import time
 
 import builders as b
 
+from hoptrace.operators.labeling import address_roles
 from hoptrace.operators.offsets import with_known_offset
-from hoptrace.sources.tables import SCHEMAS
+from hoptrace.operators.topology import Topology
+from hoptrace.sources.tables import SCHEMAS, as_instants, read_table
 from hoptrace.streaming import jobs
 
 START = dt.datetime(2023, 3, 2, 14, 14, 19)
@@ -77,6 +79,24 @@ def test_a_broken_capture_time_ends_no_trace_and_offsets_are_those_of_emission(s
             q.stop()
 
 
+def test_repeated_sightings_take_no_room_in_the_state(spark):
+    data = b.write_tables(spark, [])
+    records, root = (tempfile.mkdtemp(prefix="hoptrace-live-", dir="/tmp") for _ in range(2))
+    devices, path_steps = read_table(spark, data, "devices"), read_table(spark, data, "path_steps")
+    stream = as_instants(spark.readStream.schema(SCHEMAS["probe_records"]).option("maxFilesPerTrigger", 1).parquet(records), ["written_at"])
+    roles = address_roles(read_table(spark, data, "endpoints"), devices)
+    traces = jobs.trace_stream(stream, path_steps, roles, Topology.from_table(path_steps))
+    whole = arriving(b.trace(b.BASE_US))
+    for rows in (whole + whole[2:5], whole, arriving(b.trace(b.BASE_US + 3_600_000_000, seq=9))):
+        add(spark, "probe_records", rows, records)
+    query = jobs.run(traces, f"{root}/traces", f"{root}/checkpoint")
+    query.awaitTermination()
+    held = [sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress]
+    assert max(held) <= 2  # one row for each open trace, whatever was reported twice
+    found = spark.read.parquet(f"{root}/traces").collect()
+    assert [(r.trace_start, r.ue_addr, r.s3 - r.s0, r.probes_seen) for r in found] == [(b.BASE_US, b.UE, 20800, ["cloudlet", "magma", "ue"])]
+
+
 def test_offsets_follow_the_log_as_it_stood(spark):
     log = spark.createDataFrame([
         # host, second, offset, arrival, line: the reading of 14:14:20 is replaced at minute 20.
