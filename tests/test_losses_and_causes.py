@@ -37,6 +37,18 @@ def test_every_record_has_one_fate(spark):
     assert sum(found.values()) == len(rows)
 
 
+def test_one_reading_accounts_for_traces_that_share_a_key(spark):
+    # The same key again an hour later, first whole, then without its last step.
+    rows = b.trace(b.BASE_US) + b.trace(b.BASE_US + 3_600_000_000) + b.trace(b.BASE_US + 7_200_000_000, skip=(7,))
+    account = losses.record_reconciliation(spark, b.write_tables(spark, rows))
+    found = {}
+    for r in account.collect():
+        found[r.fate] = found.get(r.fate, 0) + r.records
+    assert found == {"used": 16, "incomplete": 7}
+    plan = account._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "htime#" in line for line in plan.splitlines()) == 1
+
+
 def test_loss_is_placed_where_a_ping_was_last_seen(spark):
     at = [b.BASE_US + i * 60_000_000 for i in range(4)]
     rows = (b.trace(at[0]) + b.trace(at[1], seq=2, skip=(3,)) + b.trace(at[2], seq=3, skip=(4, 5, 6, 7))
