@@ -19,9 +19,22 @@ def capture_day(epoch: str = "epoch"):
     return F.to_date(us_to_ts(epoch_to_us(epoch)))
 
 
+MOST_OPEN_FILES = 100
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append") -> None:
-    """Append (or overwrite) ``df`` as Parquet partitioned by ``partition_by``."""
-    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    """Append (or overwrite) ``df`` as Parquet partitioned by ``partition_by``.
+
+    A task keeps the files of up to ``MOST_OPEN_FILES`` partitions open and
+    writes rows as they come; only beyond that does it hold and sort them.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, MOST_OPEN_FILES)
+    try:
+        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(setting, before)
 
 
 # Store times in CSV keep their microseconds and zone.

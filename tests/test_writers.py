@@ -7,8 +7,10 @@ import os
 import tempfile
 
 import builders as b
+from pyspark.sql.readwriter import DataFrameWriter
 
 from hoptrace.plans import ingest, storage
+from hoptrace.sources import storage as tables
 
 
 def _fresh(name: str) -> str:
@@ -135,3 +137,13 @@ def test_a_task_reads_a_bounded_part_of_a_stored_table(spark):
             assert spark.conf.get(key).removesuffix("b") == kept
     finally:
         spark.conf.set(key, before)
+
+
+def test_partitions_are_written_without_sorting_what_a_task_read(spark, monkeypatch, tmp_path):
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, parquet = spark.conf.get(setting), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (during.append(int(spark.conf.get(setting))), parquet(self, path))[1])
+    rows = spark.range(300, numPartitions=1).selectExpr("id", "id % 150 AS day")  # more days than a task keeps open
+    tables.write_partitioned(rows, str(tmp_path / "t"), ["day"])
+    assert during == [tables.MOST_OPEN_FILES] and spark.conf.get(setting) == before
+    assert sorted((r.id, r.day) for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [(i, i % 150) for i in range(300)]
