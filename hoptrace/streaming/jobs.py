@@ -10,8 +10,8 @@ Segmentation runs as a chain of queries:
    count, nor do rows captured well after they were stored (a broken clock) or
    without a capture time; they go to a quarantine table with the reason. They
    are taken out before the watermark, so one of them can't end other traces.
-2. ``traces``: the other rows are labelled with the path and grouped per
-   (flow, sequence) into session windows (gap 5 s, the same rule as the batch
+2. ``traces``: the other rows are labelled with the path, summed up in the task
+   that reads them (see ``partial_traces``) and grouped per (flow, sequence) into session windows (gap 5 s, the same rule as the batch
    job). An open trace holds one time for each step, so repeats are dropped
    on arrival and need no state of their own. A trace is emitted once the
    watermark passes its end, so it can no longer change.
@@ -41,17 +41,18 @@ from hoptrace.functions.timefns import epoch_to_us
 from hoptrace.operators import segments as seg
 from hoptrace.operators.offsets import with_hourly_offset, with_known_offset
 from hoptrace.operators.labeling import label_steps
+from hoptrace.operators.sessions import TRACE_GAP_US
 from hoptrace.operators.topology import Topology
 from hoptrace.sources import captures as cap
 from hoptrace.sources.clocklogs import latest_per_second, parse_clock_lines
 from hoptrace.sources.tables import PROBE_RECORD_COLUMNS
+from hoptrace.streaming.partial_traces import partial_traces
 
 LATE_AFTER_US = 10 * 60 * 1_000_000
 EARLY_BY_US = 30 * 1_000_000  # device clocks may be this far ahead of the store's
 SETTLED_US = 605 * 1_000_000  # the lateness bound and the gap that ends a trace
 CLOCK_DELAY = "10 minutes"
 WATERMARK = "11 minutes"
-TRACE_GAP = "5 seconds"
 DEDUP_WATERMARK = "1 minute"
 LIVE_WINDOW = "5 minutes"
 
@@ -91,22 +92,28 @@ def trace_stream(records: DataFrame, path_steps: DataFrame, roles: DataFrame, to
     ``emit_us`` is the time from which the trace can't change. With the stream
     of ``clock_log``, a trace also waits until the log has passed that time.
     """
-    timed = records.withColumn("t", epoch_to_us("epoch")).where(time_fault(late_after_us).isNull())
-    on_time = with_event_time(timed).select("probe", "src", "dst", "flow", "sequence", "t", "event_ts")
-    labelled = label_steps(on_time, path_steps, roles, keep_unmatched=False).select("flow", "sequence", "step", "t", "event_ts", "probe", "src")
+    on_time = records.withColumn("t", epoch_to_us("epoch")).where(time_fault(late_after_us).isNull())
+    labelled = label_steps(on_time.select("probe", "src", "dst", "flow", "sequence", "t"), path_steps, roles)
+    parts = with_event_time(partial_traces(labelled, topo, TRACE_GAP_US))
+    # The condition is also on the event time, so rows are dropped after they moved the watermark, not before.
+    parts = parts.where(F.col("on_path") | (F.unix_micros("event_ts") < F.lit(-2**62)))
     if clock_log is not None:
-        labelled = labelled.unionByName(clock_progress(clock_log, labelled))
-    first = topo.first.step
+        parts = parts.unionByName(clock_progress(clock_log, parts))
+    first = topo.step_column(topo.first.step)
     # Each of these is a smallest, largest or any value, so a repeated sighting is dropped where it meets its trace.
-    aggs = [F.min(F.when(F.col("step") == s, F.col("t"))).alias(topo.step_column(s)) for s in topo.step_ids]
-    aggs.append(F.min(F.when(F.col("step") == first, F.struct("t", "src"))).alias("_first"))
-    aggs += [F.min("t").alias("trace_start"), (F.max("t") + SETTLED_US).alias("emit_us")]
-    aggs += [F.bool_or(F.col("probe") == p).alias(f"_seen{i}") for i, p in enumerate(topo.probes)]
-    grouped = labelled.groupBy("flow", "sequence", F.session_window("event_ts", TRACE_GAP).alias("session")).agg(*aggs)
+    aggs = [F.min(topo.step_column(s)).alias(topo.step_column(s)) for s in topo.step_ids]
+    aggs.append(F.min(F.when(F.col(first).isNotNull(), F.struct(first, "ue_addr"))).alias("_first"))
+    aggs += [F.min("t").alias("trace_start"), (F.max("last_t") + SETTLED_US).alias("emit_us")]
+    aggs += [F.bool_or(f"_seen{i}").alias(f"_seen{i}") for i, _ in enumerate(topo.probes)]
+    # A part lasts from its first sighting until a gap after its last one. Without the default, Spark sees that rows
+    # of the clock log can't have a session and leaves out their watermark with them.
+    open_us = F.coalesce(F.col("last_t") - F.col("t"), F.lit(0)) + TRACE_GAP_US
+    session = F.session_window("event_ts", F.make_interval(secs=(open_us / F.lit(1_000_000)).cast("decimal(18,6)")))
+    grouped = parts.groupBy("flow", "sequence", session.alias("session")).agg(*aggs)
     seen = F.array_compact(F.array(*[F.when(F.col(f"_seen{i}"), F.lit(p)) for i, p in enumerate(topo.probes)]))
     return grouped.select(
         "flow", "sequence", "trace_start", *[topo.step_column(s) for s in topo.step_ids],
-        F.col("_first.src").alias("ue_addr"), seen.alias("probes_seen"), "emit_us",
+        F.col("_first.ue_addr").alias("ue_addr"), seen.alias("probes_seen"), "emit_us",
     )
 
 

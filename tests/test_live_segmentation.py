@@ -9,11 +9,14 @@ import time
 
 import builders as b
 
-from hoptrace.operators.labeling import address_roles
+from hoptrace.functions.timefns import epoch_to_us
+from hoptrace.operators.labeling import address_roles, label_steps
 from hoptrace.operators.offsets import with_known_offset
+from hoptrace.operators.sessions import TRACE_GAP_US
 from hoptrace.operators.topology import Topology
 from hoptrace.sources.tables import SCHEMAS, as_instants, read_table
 from hoptrace.streaming import jobs
+from hoptrace.streaming.partial_traces import partial_traces
 
 START = dt.datetime(2023, 3, 2, 14, 14, 19)
 
@@ -97,6 +100,23 @@ def test_repeated_sightings_take_no_room_in_the_state(spark):
     assert [(r.trace_start, r.ue_addr, r.s3 - r.s0, r.probes_seen) for r in found] == [(b.BASE_US, b.UE, 20800, ["cloudlet", "magma", "ue"])]
 
 
+def test_sightings_of_a_trace_leave_their_task_as_one_row(spark):
+    data = b.write_tables(spark, [])
+    devices, path_steps = read_table(spark, data, "devices"), read_table(spark, data, "path_steps")
+    roles, topo = address_roles(read_table(spark, data, "endpoints"), devices), Topology.from_table(path_steps)
+    # The second trace has the same key and runs across a limit of the spans by which sightings are summed up.
+    limit = (b.BASE_US // TRACE_GAP_US + 12) * TRACE_GAP_US
+    first, second = b.trace(b.BASE_US), b.trace(limit - 20_000)
+    add(spark, "probe_records", arriving(first + first[2:5] + second), f"{data}/more")
+    records = as_instants(spark.read.parquet(f"{data}/more"), ["written_at"])
+    rows = partial_traces(label_steps(records.withColumn("t", epoch_to_us("epoch")), path_steps, roles), topo, TRACE_GAP_US).orderBy("on_path", "t").collect()
+    assert [r.on_path for r in rows] == [False, True, True, True]
+    assert rows[0].t == max(r.last_t for r in rows[1:])
+    assert (rows[1].t, rows[1].ue_addr, rows[1].s3 - rows[1].s0) == (b.BASE_US, b.UE, 20800)
+    traces = jobs.trace_stream(records, path_steps, roles, topo).orderBy("trace_start").collect()
+    assert [(r.trace_start, r.ue_addr, r.s7 - r.s0) for r in traces] == [(t, b.UE, rows[1].s7 - rows[1].s0) for t in (b.BASE_US, limit - 20_000)]
+
+
 def test_offsets_follow_the_log_as_it_stood(spark):
     log = spark.createDataFrame([
         # host, second, offset, arrival, line: the reading of 14:14:20 is replaced at minute 20.
